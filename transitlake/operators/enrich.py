@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import clock, labels
 from transitlake.functions.casting import cast_trips
+from transitlake.sources import tables
 
 BATCH_KEY = ["feed", "batch"]
 
@@ -161,3 +162,15 @@ def peak_share_by_route(raw: DataFrame) -> DataFrame:
     return agg.select(*BATCH_KEY, "Route", "lines", "peak_lines",
                       F.when(F.col("_labelled") > 0,
                              F.col("peak_lines") / F.col("_labelled")).alias("peak_share"))
+
+
+def merge_route_stats(spark, table_root: str, raw: DataFrame) -> DataFrame:
+    """Merge the batches of ``raw`` into the route statistics table.
+
+    Every (feed, batch) present in ``raw`` loses all its earlier rows and
+    gets its current statistics, so a route that vanished from a re-merged
+    batch leaves the table; other batches are untouched. Each call writes
+    one new complete table version, so a merge is atomic.
+    """
+    batches = raw.select(*BATCH_KEY).distinct()
+    return tables.upsert(spark, table_root, route_batch_stats(raw), BATCH_KEY, replaced=batches)

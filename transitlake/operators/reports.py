@@ -15,6 +15,7 @@ from transitlake.functions import clock
 from transitlake.functions.labels import PEAK_PASSENGERS, delay_category
 from transitlake.operators.enrich import with_clocks
 from transitlake.operators.trips import typed_trips
+from transitlake.sources import tables
 
 LONG_DELAY_MINUTES = 20
 
@@ -263,3 +264,8 @@ def delay_anomaly_days(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
     return flagged.select("feed", "route", "day", "avg_delay", "mean_delay", "std_delay",
                           ((F.col("avg_delay") - F.col("mean_delay")) / F.col("std_delay"))
                           .alias("z"))
+
+
+def upsert_feed_month_kpis(spark, table_root: str, raw: DataFrame) -> DataFrame:
+    """Upsert the KPIs of ``raw`` into the KPI table keyed by (feed, month)."""
+    return tables.upsert(spark, table_root, feed_month_kpis(raw), ["feed", "month"])

@@ -152,18 +152,38 @@ def header_check(listing: DataFrame) -> DataFrame:
 
 
 def out_of_order_files(listing: DataFrame) -> DataFrame:
-    """Raw files overtaken by a file of a later batch that landed earlier.
-
-    The listing of one feed folder is a few dozen names at most, so this is
-    an equi-join on feed with a range condition, over three narrow columns.
+    """Raw files overtaken by files of later batches that landed earlier.
+
+    ``overtaken_by`` counts, per file, the files of its feed with a larger
+    name and a strictly earlier ``modified_at``. Rather than pairing every
+    two files of a folder, files are ranked by name and counted the way a
+    merge sort counts inversions: at level L, the files sharing
+    ``rank >> (L+1)`` split into a left half and a right half by bit L of
+    the rank, and each left file counts the right files landed before it
+    with one running sum ordered by time. Every pair of files is counted at
+    exactly one level, so the sum over the log2(n) levels is exact while
+    the work stays n log n rows.
     """
     raw = listing.where(F.col("area") == RAW).select("feed", "name", "modified_at")
-    later = raw.select(F.col("feed").alias("_f"), F.col("name").alias("_n"),
-                       F.col("modified_at").alias("_t"))
-    pairs = raw.join(later, (raw["feed"] == later["_f"]) & (later["_n"] > raw["name"])
-                     & (later["_t"] < raw["modified_at"]))
-    return (pairs.groupBy("feed", "name", "modified_at")
-            .agg(F.count(F.lit(1)).alias("overtaken_by")))
+    by_name = Window.partitionBy("feed").orderBy("name")
+    ranked = raw.withColumns({"_rank": F.row_number().over(by_name) - 1,
+                              "_n": F.count(F.lit(1)).over(Window.partitionBy("feed"))})
+    levels = F.sequence(F.lit(0), F.greatest(F.ceil(F.log2(F.col("_n"))).cast("int") - 1,
+                                             F.lit(0)))
+    split = ranked.withColumn("_level", F.explode(levels)).withColumns({
+        "_parent": F.expr("shiftright(_rank, _level + 1)"),
+        "_right": F.expr("shiftright(_rank, _level) & 1").cast("int"),
+    })
+    block = ["feed", "_level", "_parent"]
+    upto = (Window.partitionBy(*block).orderBy("modified_at")
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    same_time = Window.partitionBy(*block, "modified_at")
+    earlier_right = F.sum("_right").over(upto) - F.sum("_right").over(same_time)
+    counted = split.withColumn("_c", F.when(F.col("_right") == 0, earlier_right)
+                               .otherwise(F.lit(0)))
+    return (counted.groupBy("feed", "name", "modified_at")
+            .agg(F.sum("_c").cast("bigint").alias("overtaken_by"))
+            .where(F.col("overtaken_by") > 0))
 
 
 def purge_processed_raw(listing: DataFrame, raw_lines: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.functions.casting import cast_trips as _cast
-from transitlake.operators import enrich, graph, learning, reports, sketches, trips, weather
-from transitlake.session import load_table
+from transitlake.operators import (enrich, graph, learning, lifecycle, periods, reports,
+                                   sketches, trips, weather, zones)
+from transitlake.session import load_table, run_folder
 
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,3 +252,101 @@ def flag_weather_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_delay_impact(spark: SparkSession, folder: str) -> DataFrame:
     return weather.weather_delay_impact(_trips(spark, folder), _alerts(spark, folder))
+
+
+# Storage areas -----------------------------------------------------------------
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "zone_files")
+
+
+def raw_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.raw_manifest(_listing(spark, folder))
+
+
+def processed_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.processed_manifest(_listing(spark, folder))
+
+
+def pending_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.pending_batches(_listing(spark, folder))
+
+
+def completed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.completed_batches(_listing(spark, folder))
+
+
+def batch_status(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.batch_status(_listing(spark, folder))
+
+
+def zone_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.zone_batch_counts(_listing(spark, folder))
+
+
+def retention_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.retention_candidates(_listing(spark, folder))
+
+
+def retention_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.retention_keep_latest(_listing(spark, folder))
+
+
+def archive_processed(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.archive_plan(_listing(spark, folder), zones.PROCESSED)
+
+
+def archive_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.archive_plan(_listing(spark, folder), zones.RAW)
+
+
+def header_check(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.header_check(_listing(spark, folder))
+
+
+def out_of_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.out_of_order_files(_listing(spark, folder))
+
+
+def purge_processed_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.purge_processed_raw(_listing(spark, folder), _trips(spark, folder))
+
+
+# Periods and synthetic batches ---------------------------------------------------
+
+def period_days(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.period_days(_periods(spark, folder))
+
+
+def sample_weather_days(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.sample_weather_days(_periods(spark, folder))
+
+
+def generate_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate one batch per configured period into a new raw area and read it back."""
+    lines = periods.generate_trips(_periods(spark, folder))
+    return lifecycle.write_raw_batches(spark, lines, run_folder(spark, "generated") + "/raw")
+
+
+def write_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every trip line into CSV batch files of a new raw area and read them back."""
+    return lifecycle.write_raw_batches(spark, _trips(spark, folder),
+                                       run_folder(spark, "raw") + "/raw")
+
+
+# Keyed tables ----------------------------------------------------------------------
+
+def feed_month_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the monthly KPIs into a new KPI table twice; the second run replaces rows."""
+    root = run_folder(spark, "kpis")
+    raw = _trips(spark, folder)
+    reports.upsert_feed_month_kpis(spark, root, raw)
+    return reports.upsert_feed_month_kpis(spark, root, raw)
+
+
+def route_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every batch into a new route statistics table, then merge them all again."""
+    root = run_folder(spark, "route-stats")
+    raw = _trips(spark, folder)
+    enrich.merge_route_stats(spark, root, raw)
+    return enrich.merge_route_stats(spark, root, raw)

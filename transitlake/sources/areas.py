@@ -45,11 +45,13 @@ def write_batches(df: DataFrame, root: str, columns: list[str] | None = None,
                   fmt: str = "csv") -> None:
     """Write each (feed, batch) of ``df`` as one file under ``root``.
 
-    Rows are hash-partitioned on (feed, batch) so each batch is written by
-    one task into one file; batches absent from ``df`` are left untouched.
+    Rows are rebalanced on (feed, batch): adaptive execution gathers small
+    batches so each is written by one task, and splits a very large batch
+    over several tasks (several part files in its directory) instead of
+    funnelling it through one. Batches absent from ``df`` are left untouched.
     """
     columns = columns or [c for c in df.columns if c not in PARTITION_COLUMNS]
-    out = df.select(*columns, *PARTITION_COLUMNS).repartition(*PARTITION_COLUMNS)
+    out = df.select(*columns, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*PARTITION_COLUMNS))
     if fmt == "csv":
