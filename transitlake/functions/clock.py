@@ -58,9 +58,10 @@ def repaired_parts(h: Column, m: Column) -> tuple[Column, Column]:
     A minute above 59 becomes 0 and adds one hour; then an hour above 23 is
     reset to 0 (not wrapped): ``25:10`` -> ``00:10``, ``10:75`` -> ``11:00``.
     """
-    h1 = F.when(m > 59, h + 1).otherwise(h)
-    m1 = F.when(m > 59, F.lit(0)).otherwise(m)
-    return F.when(h1 > 23, F.lit(0)).otherwise(h1), m1
+    carry = m > 59
+    hour = (F.when(carry, F.when(h >= 23, F.lit(0)).otherwise(h + 1))
+            .otherwise(F.when(h > 23, F.lit(0)).otherwise(h)))
+    return hour, F.when(carry, F.lit(0)).otherwise(m)
 
 
 def elapsed(dep_h: Column, dep_m: Column, arr_h: Column, arr_m: Column) -> Column:

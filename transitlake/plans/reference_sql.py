@@ -13,10 +13,12 @@ REFERENCE_SQL = {
     "cast_trips": "functions",
     "daily_route_delay": "operators",
     "dedup_trips": "operators",
+    "enrich_trips": "operators",
     "delay_histogram": "operators",
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
     "mode_share_monthly": "operators",
+    "normalize_arrival": "functions",
     "out_of_order_files": "operators",
     "pending_batches": "operators",
     "route_trip_count": "operators",
