@@ -11,14 +11,40 @@ RAW_COLUMNS = [
 ]
 
 
+NUMBER_TEXT = r"^(-?[0-9]+)(\.[0-9]+)?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+
+
 def whole_number(c: Column) -> Column:
     """Text to int: trim blanks, drop one trailing ``.digits``, then ``-?digits``.
 
     ``12.0`` and ``12.5`` give 12; ``n/a``, ``1e2`` and out-of-range values give
-    null.
+    null. One regular-expression match per value: a mismatch extracts the
+    empty string, which casts to null.
     """
-    t = F.regexp_replace(F.trim(c), r"\.[0-9]+$", "")
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
+    return F.regexp_extract(F.trim(c), NUMBER_TEXT, 1).try_cast("int")
+
+
+def date_fields(c: Column) -> Column:
+    """``[year, month, day]`` of text shaped ``YYYY-M-D`` (one- or two-digit
+    month and day), else null. Whether the day exists is not checked here."""
+    t = F.trim(c)
+    return F.when(t.rlike(DATE_TEXT), F.split(t, "-").try_cast("array<int>"))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of a month of the proleptic Gregorian calendar."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+            .when(month.isin(4, 6, 9, 11), F.lit(30))
+            .otherwise(F.lit(31)))
+
+
+def date_from_fields(fields: Column) -> Column:
+    """The date named by :func:`date_fields`, null unless the day exists."""
+    y, mo, d = fields[0], fields[1], fields[2]
+    valid = mo.between(1, 12) & (d >= 1) & (d <= days_in_month(y, mo))
+    return F.when(valid, F.make_date(y, mo, d))
 
 
 def calendar_date(c: Column) -> Column:
@@ -26,21 +52,18 @@ def calendar_date(c: Column) -> Column:
 
     Anything else (``07/03/2023``, ``2023-02-30``, ``n/a``) gives null.
     """
-    t = F.trim(c)
-    pattern = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-    ok = t.rlike(pattern)
-    y = F.when(ok, F.regexp_extract(t, pattern, 1).cast("int"))
-    mo = F.when(ok, F.regexp_extract(t, pattern, 2).cast("int"))
-    d = F.when(ok, F.regexp_extract(t, pattern, 3).cast("int"))
-    first = F.when(mo.between(1, 12), F.make_date(y, mo, F.lit(1)))
-    valid = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(valid, F.date_add(first, d - 1))
+    return date_from_fields(date_fields(c))
 
 
 def cast_trips(raw: DataFrame) -> DataFrame:
-    """Type Date, Passengers and Delay; every other column passes through."""
-    return raw.withColumns({
-        "Date": calendar_date(F.col("Date")),
+    """Type Date, Passengers and Delay; every other column passes through.
+
+    The date fields are split in a projection of their own, so the one
+    pattern match per line is not repeated by each check that reads them.
+    """
+    staged = raw.withColumns({
+        "_date_fields": date_fields(F.col("Date")),
         "Passengers": whole_number(F.col("Passengers")),
         "Delay": whole_number(F.col("Delay")),
     })
+    return staged.withColumn("Date", date_from_fields(F.col("_date_fields"))).drop("_date_fields")

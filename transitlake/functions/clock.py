@@ -32,14 +32,35 @@ def clock_parts(c: Column) -> tuple[Column, Column]:
 
 
 def with_clock(df: DataFrame, source: str, prefix: str) -> DataFrame:
-    """Add ``<prefix>h`` and ``<prefix>m`` parsed from column ``source``."""
-    h, m = clock_parts(F.col(source))
-    return df.withColumns({f"{prefix}h": h, f"{prefix}m": m})
+    """Add ``<prefix>h`` and ``<prefix>m`` parsed from column ``source``.
+
+    The two text fields are split in a projection of their own, so each is
+    split once per line although both checks and casts read it.
+    """
+    c = F.col(source)
+    staged = df.withColumns({
+        f"{prefix}p1": F.split_part(c, F.lit(":"), F.lit(1)),
+        f"{prefix}p2": F.split_part(c, F.lit(":"), F.lit(2)),
+    })
+    p1, p2 = F.col(f"{prefix}p1"), F.col(f"{prefix}p2")
+    ok = p1.rlike(_DIGITS) & p2.rlike(_DIGITS)
+    return staged.withColumns({
+        f"{prefix}h": F.when(ok, p1.try_cast("int")),
+        f"{prefix}m": F.when(ok, p2.try_cast("int")),
+    }).drop(f"{prefix}p1", f"{prefix}p2")
+
+
+def two_digits(x: Column) -> Column:
+    """Integer text padded to two digits as ``%02d`` pads it: ``7`` -> ``07``,
+    ``123`` and ``-5`` unchanged. Built from string functions that stay in
+    generated code, unlike a formatter call per row."""
+    text = x.cast("string")
+    return F.when((x >= 0) & (x < 10), F.concat(F.lit("0"), text)).otherwise(text)
 
 
 def format_clock(h: Column, m: Column) -> Column:
     """Zero-padded ``HH:mm``; the hour may exceed 23. Null if either is null."""
-    return F.when(h.isNotNull() & m.isNotNull(), F.format_string("%02d:%02d", h, m))
+    return F.concat(two_digits(h), F.lit(":"), two_digits(m))
 
 
 def departure_minutes(h: Column, m: Column) -> Column:

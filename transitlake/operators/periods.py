@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.casting import RAW_COLUMNS
+from transitlake.functions import clock
 
 # Original generator settings: lines per service day, bad-weather days per
 # period, the transport modes in draw order, and the route and station pools.
@@ -71,7 +72,7 @@ def sample_weather_days(periods: DataFrame, seed: int = DEFAULT_SEED,
 
 
 def _clock(hour: Column, minute: Column) -> Column:
-    return F.format_string("%02d:%02d", hour, minute)
+    return clock.format_clock(hour, minute)
 
 
 def generate_trips(periods: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "transitlake") -> SparkSession:
+                  app_name: str = "transitlake",
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at
     run time; skew-join handling splits hot keys such as a dominant route.
+    ``driver_memory`` only takes effect when this call starts the JVM.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -31,8 +36,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<folder>/<name>.parquet``.
+
+    A table stored as a few large row groups scans in fewer tasks than the
+    cluster has cores, leaving the typing and partial aggregation of every
+    query on one or two cores. Such a scan is spread round-robin over the
+    cores once; a table with at least as many splits as cores (any large
+    table) is read as it is. Filters and column pruning still reach the
+    Parquet scan below the spread.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
