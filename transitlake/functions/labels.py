@@ -33,9 +33,13 @@ def peak_label(passengers: Column) -> Column:
             .when(passengers < PEAK_PASSENGERS, F.lit(OFF_PEAK)))
 
 
+# White space trimmed from labels: space, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def clean_label(c: Column) -> Column:
     """Trim surrounding white space and lower-case; blank or null gives null."""
-    t = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    t = F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
     return F.when(t != "", t)
 
 

@@ -122,12 +122,18 @@ def _monthly_route_delay(raw: DataFrame) -> DataFrame:
 
 
 def monthly_route_trend(raw: DataFrame) -> DataFrame:
-    """Each route's mean delay per month beside the calendar month before."""
+    """Each route's mean delay per month beside the calendar month before.
+
+    The previous month comes from the row before in a window over the small
+    monthly aggregate (one row per route and month), so the trips are read
+    and grouped once; it counts only when it is exactly the month before.
+    """
     cur = _monthly_route_delay(raw)
-    prev = cur.select("feed", "route",
-                      F.add_months("month_start", 1).alias("month_start"),
-                      F.col("avg_delay").alias("prev_avg_delay"))
-    joined = cur.join(prev, ["feed", "route", "month_start"], "left")
+    order = Window.partitionBy("feed", "route").orderBy("month_start")
+    before = F.lag("month_start").over(order)
+    joined = cur.withColumn(
+        "prev_avg_delay",
+        F.when(before == F.add_months("month_start", -1), F.lag("avg_delay").over(order)))
     return joined.select("feed", "route", _month(F.col("month_start")).alias("month"), "trips",
                          "avg_delay", "prev_avg_delay",
                          (F.col("avg_delay") - F.col("prev_avg_delay")).alias("change"))
