@@ -11,18 +11,27 @@ from importlib import resources
 
 REFERENCE_SQL = {
     "cast_trips": "functions",
+    "category_late_counts": "operators",
     "daily_route_delay": "operators",
     "dedup_trips": "operators",
-    "enrich_trips": "operators",
     "delay_histogram": "operators",
+    "enrich_trips": "operators",
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
     "mode_share_monthly": "operators",
+    "monthly_route_trend": "operators",
     "normalize_arrival": "functions",
     "out_of_order_files": "operators",
+    "peak_hours_by_hour": "operators",
+    "peak_share_by_route": "operators",
     "pending_batches": "operators",
+    "recorded_delay_category": "operators",
+    "rolling_route_delay_7d": "operators",
+    "route_batch_stats": "operators",
+    "route_stats_all_batches": "operators",
     "route_trip_count": "operators",
     "station_pair_flows": "operators",
+    "true_elapsed_time": "operators",
     "zone_batch_counts": "operators",
 }
 
