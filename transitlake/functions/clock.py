@@ -85,10 +85,15 @@ def repaired_parts(h: Column, m: Column) -> tuple[Column, Column]:
     return hour, F.when(carry, F.lit(0)).otherwise(m)
 
 
+def minutes_of(h: Column, m: Column) -> Column:
+    """``h * 60 + m`` in 64-bit arithmetic, so no text hour can overflow it."""
+    return h.cast("long") * 60 + m
+
+
 def elapsed(dep_h: Column, dep_m: Column, arr_h: Column, arr_m: Column) -> Column:
     """Minutes from a valid departure to an arrival, modulo one day (0..1439)."""
-    return F.pmod(arr_h * 60 + arr_m - departure_minutes(dep_h, dep_m),
-                  F.lit(MINUTES_PER_DAY))
+    return F.pmod(minutes_of(arr_h, arr_m) - departure_minutes(dep_h, dep_m),
+                  F.lit(MINUTES_PER_DAY)).cast("int")
 
 
 def format_duration(minutes: Column) -> Column:

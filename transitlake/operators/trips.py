@@ -234,6 +234,6 @@ def arrivals_after_midnight(raw: DataFrame) -> DataFrame:
     arr = clock.with_clock(raw.select("feed", "batch", "ArrivalTime"), "ArrivalTime", "_a")
     return (arr.where(F.col("_ah").isNotNull()).groupBy("feed", "batch").agg(
         F.count(F.lit(1)).alias("arrivals"),
-        F.count(F.when(F.col("_ah") * 60 + F.col("_am") >= clock.MINUTES_PER_DAY, 1))
+        F.count(F.when(clock.minutes_of(F.col("_ah"), F.col("_am")) >= clock.MINUTES_PER_DAY, 1))
         .alias("past_midnight"),
         F.count(F.when(F.col("_am") > 59, 1)).alias("minute_overflow")))

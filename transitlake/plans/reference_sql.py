@@ -10,16 +10,24 @@ from __future__ import annotations
 from importlib import resources
 
 REFERENCE_SQL = {
+    "arrivals_after_midnight": "operators",
+    "busiest_stations_top_k": "operators",
     "cast_trips": "functions",
     "category_late_counts": "operators",
+    "circular_trips": "operators",
+    "clean_trip_labels": "operators",
     "daily_route_delay": "operators",
     "dedup_trips": "operators",
+    "delay_by_weekday": "operators",
+    "delay_category_distribution": "operators",
     "delay_histogram": "operators",
     "enrich_trips": "operators",
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
+    "hourly_load_profile": "operators",
     "mode_share_monthly": "operators",
     "monthly_route_trend": "operators",
+    "night_departures": "operators",
     "normalize_arrival": "functions",
     "out_of_order_files": "operators",
     "peak_hours_by_hour": "operators",
@@ -30,8 +38,10 @@ REFERENCE_SQL = {
     "route_batch_stats": "operators",
     "route_stats_all_batches": "operators",
     "route_trip_count": "operators",
+    "station_activity": "operators",
     "station_pair_flows": "operators",
     "true_elapsed_time": "operators",
+    "worst_routes_top_k": "operators",
     "zone_batch_counts": "operators",
 }
 
