@@ -12,6 +12,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -48,6 +49,8 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
 def _canon(value):
     if value is None or value is pd.NaT:
         return None
+    if isinstance(value, np.ndarray):
+        value = value.tolist()
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if hasattr(value, "isoformat"):

@@ -78,6 +78,43 @@ def validate_trips(raw: DataFrame) -> DataFrame:
     return typed.select("feed", "batch", *RAW_COLUMNS, error_list(typed).alias("errors"))
 
 
+VALID = "valid"
+QUARANTINED = "quarantined"
+
+# Raw text kept beside the typed value of each field that typing can reject.
+RAW_TEXT_COLUMNS = {"Date": "raw_date", "Passengers": "raw_passengers", "Delay": "raw_delay"}
+
+
+def quarantine_lines(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Validate every line and file it as typed trip or quarantined line.
+
+    One pass over ``raw`` writes a Parquet table at ``root`` partitioned by
+    ``status``: ``status=valid`` is the typed trips table, ``status=quarantined``
+    holds the failing lines with their errors and the raw text of the typed
+    fields, so they can be corrected and fed again. The write replaces only
+    the (status, feed, batch) partitions present in ``raw``, so re-validating
+    a batch is idempotent and a failed attempt leaves older batches intact.
+
+    Returns ``(lines, counts)`` read back from the table: every line with its
+    errors, and per (feed, batch) the number of valid and quarantined lines.
+    """
+    typed = clock.with_clock(clock.with_clock(cast_trips(raw.withColumns(
+        {text: F.col(c) for c, text in RAW_TEXT_COLUMNS.items()})), "DepartureTime", "_d"),
+        "ArrivalTime", "_a")
+    errors = error_list(typed)
+    checked = typed.select(
+        "feed", "batch", *RAW_COLUMNS, errors.alias("errors"), *RAW_TEXT_COLUMNS.values(),
+        F.when(F.size(errors) == 0, F.lit(VALID)).otherwise(F.lit(QUARANTINED)).alias("status"))
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("status", "feed", "batch").parquet(root))
+    table = raw.sparkSession.read.parquet(root)
+    lines = table.select("feed", "batch", *RAW_COLUMNS, "errors")
+    counts = table.groupBy("feed", "batch").agg(
+        F.count(F.when(F.col("status") == VALID, 1)).alias("valid_lines"),
+        F.count(F.when(F.col("status") == QUARANTINED, 1)).alias("quarantined_lines"))
+    return lines, counts
+
+
 def data_quality_report(raw: DataFrame) -> DataFrame:
     """Per batch file: lines, valid lines, failures per field and repeated lines.
 

@@ -95,7 +95,16 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.validate_trips(_trips(spark, folder))
+    """Every line with its failing fields, after filing valid lines as typed
+    trips and the others in quarantine (see ``trips.quarantine_lines``)."""
+    lines, _ = trips.quarantine_lines(_trips(spark, folder), run_folder(spark, "validated"))
+    return lines
+
+
+def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: lines filed as typed trips and lines quarantined."""
+    _, counts = trips.quarantine_lines(_trips(spark, folder), run_folder(spark, "validated"))
+    return counts
 
 
 def late_trip_rows(spark: SparkSession, folder: str) -> DataFrame:

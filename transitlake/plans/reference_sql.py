@@ -17,6 +17,7 @@ REFERENCE_SQL = {
     "circular_trips": "operators",
     "clean_trip_labels": "operators",
     "daily_route_delay": "operators",
+    "data_quality_report": "operators",
     "dedup_trips": "operators",
     "delay_by_weekday": "operators",
     "delay_category_distribution": "operators",
@@ -25,6 +26,7 @@ REFERENCE_SQL = {
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
     "hourly_load_profile": "operators",
+    "late_trip_rows": "operators",
     "mode_share_monthly": "operators",
     "monthly_route_trend": "operators",
     "night_departures": "operators",
@@ -41,6 +43,8 @@ REFERENCE_SQL = {
     "station_activity": "operators",
     "station_pair_flows": "operators",
     "true_elapsed_time": "operators",
+    "validate_trips": "operators",
+    "validation_counts": "operators",
     "worst_routes_top_k": "operators",
     "zone_batch_counts": "operators",
 }
