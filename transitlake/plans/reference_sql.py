@@ -23,9 +23,11 @@ REFERENCE_SQL = {
     "delay_category_distribution": "operators",
     "delay_histogram": "operators",
     "enrich_trips": "operators",
+    "exact_delay_percentiles": "operators",
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
     "hourly_load_profile": "operators",
+    "journey_time_histogram": "operators",
     "late_trip_rows": "operators",
     "mode_share_monthly": "operators",
     "monthly_route_trend": "operators",
@@ -35,12 +37,15 @@ REFERENCE_SQL = {
     "peak_hours_by_hour": "operators",
     "peak_share_by_route": "operators",
     "pending_batches": "operators",
+    "period_coverage": "operators",
     "recorded_delay_category": "operators",
     "rolling_route_delay_7d": "operators",
     "route_batch_stats": "operators",
     "route_stats_all_batches": "operators",
     "route_trip_count": "operators",
+    "short_turnarounds": "operators",
     "station_activity": "operators",
+    "station_delay_hotspots": "operators",
     "station_pair_flows": "operators",
     "true_elapsed_time": "operators",
     "validate_trips": "operators",
