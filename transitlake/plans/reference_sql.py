@@ -10,12 +10,16 @@ from __future__ import annotations
 from importlib import resources
 
 REFERENCE_SQL = {
+    "archive_processed": "operators",
+    "archive_raw": "operators",
     "arrivals_after_midnight": "operators",
+    "batch_status": "operators",
     "busiest_stations_top_k": "operators",
     "cast_trips": "functions",
     "category_late_counts": "operators",
     "circular_trips": "operators",
     "clean_trip_labels": "operators",
+    "completed_batches": "operators",
     "daily_route_delay": "operators",
     "data_quality_report": "operators",
     "dedup_trips": "operators",
@@ -26,6 +30,7 @@ REFERENCE_SQL = {
     "exact_delay_percentiles": "operators",
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
+    "header_check": "operators",
     "hourly_load_profile": "operators",
     "journey_time_histogram": "operators",
     "late_trip_rows": "operators",
@@ -38,7 +43,12 @@ REFERENCE_SQL = {
     "peak_share_by_route": "operators",
     "pending_batches": "operators",
     "period_coverage": "operators",
+    "processed_manifest": "operators",
+    "purge_processed_raw": "operators",
+    "raw_manifest": "operators",
     "recorded_delay_category": "operators",
+    "retention_candidates": "operators",
+    "retention_keep_latest": "operators",
     "rolling_route_delay_7d": "operators",
     "route_batch_stats": "operators",
     "route_stats_all_batches": "operators",
