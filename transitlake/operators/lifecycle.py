@@ -110,8 +110,10 @@ def rebuild_processed(spark: SparkSession, raw_root: str, raw_archive_root: str,
 
 def write_raw_batches(spark: SparkSession, lines: DataFrame, raw_root: str) -> DataFrame:
     """Write trip lines as one CSV file per (feed, batch); return them read back."""
-    write_batches(lines, raw_root, list(RAW_TEXT_SCHEMA.fieldNames()))
-    return read_listed(spark, raw_root, lines.select("feed", "batch").distinct())
+    columns = list(RAW_TEXT_SCHEMA.fieldNames())
+    write_batches(lines, raw_root, columns)
+    return read_listed(spark, raw_root, lines.select("feed", "batch").distinct()).select(
+        "feed", "batch", *columns)
 
 
 def ingest_raw_trips(spark: SparkSession, raw_root: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 REFERENCE_SQL = {
+    "alert_lateness": "operators",
     "archive_processed": "operators",
     "archive_raw": "operators",
     "arrivals_after_midnight": "operators",
@@ -20,9 +21,11 @@ REFERENCE_SQL = {
     "circular_trips": "operators",
     "clean_trip_labels": "operators",
     "completed_batches": "operators",
+    "congestion_rollup": "operators",
     "daily_route_delay": "operators",
     "data_quality_report": "operators",
     "dedup_trips": "operators",
+    "delay_anomaly_days": "operators",
     "delay_by_weekday": "operators",
     "delay_category_distribution": "operators",
     "delay_histogram": "operators",
@@ -30,6 +33,7 @@ REFERENCE_SQL = {
     "exact_delay_percentiles": "operators",
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
+    "flag_weather_trips": "operators",
     "header_check": "operators",
     "hourly_load_profile": "operators",
     "journey_time_histogram": "operators",
@@ -43,6 +47,7 @@ REFERENCE_SQL = {
     "peak_share_by_route": "operators",
     "pending_batches": "operators",
     "period_coverage": "operators",
+    "period_days": "operators",
     "processed_manifest": "operators",
     "purge_processed_raw": "operators",
     "raw_manifest": "operators",
@@ -52,6 +57,7 @@ REFERENCE_SQL = {
     "rolling_route_delay_7d": "operators",
     "route_batch_stats": "operators",
     "route_stats_all_batches": "operators",
+    "route_stats_merge": "operators",
     "route_trip_count": "operators",
     "short_turnarounds": "operators",
     "station_activity": "operators",
@@ -60,7 +66,10 @@ REFERENCE_SQL = {
     "true_elapsed_time": "operators",
     "validate_trips": "operators",
     "validation_counts": "operators",
+    "weather_day_summary": "operators",
+    "weather_delay_impact": "operators",
     "worst_routes_top_k": "operators",
+    "write_raw_batches": "operators",
     "zone_batch_counts": "operators",
 }
 
