@@ -29,6 +29,7 @@ REFERENCE_SQL = {
     "delay_by_weekday": "operators",
     "delay_category_distribution": "operators",
     "delay_histogram": "operators",
+    "duplicate_file_detection": "operators",
     "enrich_trips": "operators",
     "exact_delay_percentiles": "operators",
     "feed_month_kpis": "operators",
