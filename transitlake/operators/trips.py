@@ -152,6 +152,11 @@ def _line_hash(seed: str) -> Column:
     return F.xxhash64(*parts)
 
 
+def _line_counts(raw: DataFrame) -> DataFrame:
+    """Repeats ``n`` of each distinct line within its (feed, batch)."""
+    return raw.groupBy("feed", "batch", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+
+
 def duplicate_file_detection(raw: DataFrame) -> DataFrame:
     """Batches of a feed holding exactly the same lines as a smaller-named batch.
 
@@ -161,7 +166,7 @@ def duplicate_file_detection(raw: DataFrame) -> DataFrame:
     line by line against the smallest-named one, so a hash collision can
     never report a false copy.
     """
-    per_line = raw.groupBy("feed", "batch", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_line = _line_counts(raw)
     h1 = F.xxhash64(_line_hash("a"), F.col("n"))
     h2 = F.xxhash64(_line_hash("b"), F.col("n"))
     prints = per_line.groupBy("feed", "batch").agg(
@@ -170,9 +175,17 @@ def duplicate_file_detection(raw: DataFrame) -> DataFrame:
     sig = ["feed", "fp1", "fp2", "lines", "distinct_lines"]
     firsts = prints.groupBy(*sig).agg(F.min("batch").alias("duplicate_of"))
     candidates = prints.join(firsts, sig).where(F.col("batch") != F.col("duplicate_of"))
-    mine = per_line.join(candidates.select("feed", "batch", "duplicate_of"), ["feed", "batch"])
-    theirs = per_line.select("feed", F.col("batch").alias("duplicate_of"), *RAW_COLUMNS,
-                             F.col("n").alias("n_other"))
+    # Only candidate batches and the batches they may copy are compared line
+    # by line. The candidate list has one row per batch, so the lines are
+    # filtered to those batches before they are grouped and shuffled again;
+    # the full per-line grouping above runs once.
+    originals = candidates.select("feed", F.col("duplicate_of").alias("batch")).distinct()
+    mine = _line_counts(raw.join(candidates.select("feed", "batch"), ["feed", "batch"],
+                                 "left_semi")).join(
+        candidates.select("feed", "batch", "duplicate_of"), ["feed", "batch"])
+    theirs = (_line_counts(raw.join(originals, ["feed", "batch"], "left_semi"))
+              .select("feed", F.col("batch").alias("duplicate_of"), *RAW_COLUMNS,
+                      F.col("n").alias("n_other")))
     on = [mine["feed"] == theirs["feed"], mine["duplicate_of"] == theirs["duplicate_of"],
           mine["n"] == theirs["n_other"]]
     on += [mine[c].eqNullSafe(theirs[c]) for c in RAW_COLUMNS]
