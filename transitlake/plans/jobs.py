@@ -9,7 +9,9 @@ thin: they load the tables they need and call the operator of the same name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitlake.functions import clock, labels
 from transitlake.functions.casting import cast_trips as _cast
 from transitlake.operators import (enrich, graph, learning, lifecycle, periods, reports,
                                    sketches, trips, weather, zones)
@@ -44,6 +46,70 @@ def normalize_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.normalize_arrival(_trips(spark, folder))
 
 
+def derive_trip_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed line with its derived columns, before route statistics."""
+    return enrich.derive_trip_columns(_cast(_trips(spark, folder))).select(
+        *enrich.PROCESSED_COLUMNS[:15], "feed", "batch")
+
+
+def date_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, month and day of month of every line's typed date."""
+    typed = _cast(_trips(spark, folder))
+    return typed.select("feed", "batch", "Date", F.year("Date").alias("Year"),
+                        F.month("Date").alias("Month"), F.dayofmonth("Date").alias("Day"))
+
+
+def parse_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour and minute of both clocks of every line (null when unparsable)."""
+    return enrich.with_clocks(_trips(spark, folder)).select(
+        "feed", "batch", "DepartureTime", "ArrivalTime",
+        F.col("_dh").alias("departure_hour"), F.col("_dm").alias("departure_minute"),
+        F.col("_ah").alias("arrival_hour"), F.col("_am").alias("arrival_minute"))
+
+
+def format_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Both clocks of every line rewritten zero-padded ``HH:mm`` (hours unwrapped)."""
+    c = enrich.with_clocks(_trips(spark, folder))
+    return c.select("feed", "batch", "DepartureTime", "ArrivalTime",
+                    clock.format_clock(F.col("_dh"), F.col("_dm")).alias("departure_clock"),
+                    clock.format_clock(F.col("_ah"), F.col("_am")).alias("arrival_clock"))
+
+
+def elapsed_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """CurrentDelay of every line: repaired arrival minus departure as ``HH:mm``."""
+    return enrich.with_clocks(_trips(spark, folder)).select(
+        "feed", "batch", "DepartureTime", "ArrivalTime",
+        clock.format_duration(F.col("_journey")).alias("CurrentDelay"))
+
+
+def delay_category(spark: SparkSession, folder: str) -> DataFrame:
+    """CategoryLate of every line, from the minute part of its journey time."""
+    return enrich.with_clocks(_trips(spark, folder)).select(
+        "feed", "batch", "DepartureTime", "ArrivalTime",
+        labels.delay_category(F.pmod(F.col("_journey"), F.lit(60))).alias("CategoryLate"))
+
+
+def peak_label(spark: SparkSession, folder: str) -> DataFrame:
+    """PeakHours of every line, from its typed passenger count."""
+    return _cast(_trips(spark, folder)).select(
+        "feed", "batch", "Passengers", labels.peak_label(F.col("Passengers")).alias("PeakHours"))
+
+
+def route_average_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.route_statistics(_cast(_trips(spark, folder))).select(
+        "feed", "batch", "Route", "AverageDelay")
+
+
+def route_average_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.route_statistics(_cast(_trips(spark, folder))).select(
+        "feed", "batch", "Route", "AveragePassengers")
+
+
+def route_total_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.route_statistics(_cast(_trips(spark, folder))).select(
+        "feed", "batch", "Route", "TotalTrips")
+
+
 def route_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.route_batch_stats(_trips(spark, folder))
 
@@ -309,6 +375,13 @@ def archive_raw(spark: SparkSession, folder: str) -> DataFrame:
     return zones.archive_plan(_listing(spark, folder), zones.RAW)
 
 
+def archive_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive name every live file would get at the default run time."""
+    live = _listing(spark, folder).where(F.col("area").isin(zones.RAW, zones.PROCESSED))
+    return live.select("area", "feed", "name", labels.archive_name(
+        F.to_timestamp(F.lit(zones.DEFAULT_RUN_TS)), F.col("name")).alias("archive_name"))
+
+
 def header_check(spark: SparkSession, folder: str) -> DataFrame:
     return zones.header_check(_listing(spark, folder))
 

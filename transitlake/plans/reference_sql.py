@@ -11,6 +11,7 @@ from importlib import resources
 
 REFERENCE_SQL = {
     "alert_lateness": "operators",
+    "archive_name": "operators",
     "archive_processed": "operators",
     "archive_raw": "operators",
     "arrivals_after_midnight": "operators",
@@ -24,17 +25,22 @@ REFERENCE_SQL = {
     "congestion_rollup": "operators",
     "daily_route_delay": "operators",
     "data_quality_report": "operators",
+    "date_hierarchy": "operators",
     "dedup_trips": "operators",
     "delay_anomaly_days": "operators",
     "delay_by_weekday": "operators",
+    "delay_category": "operators",
     "delay_category_distribution": "operators",
     "delay_histogram": "operators",
+    "derive_trip_columns": "operators",
     "duplicate_file_detection": "operators",
+    "elapsed_clock": "operators",
     "enrich_trips": "operators",
     "exact_delay_percentiles": "operators",
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
     "flag_weather_trips": "operators",
+    "format_clock": "operators",
     "header_check": "operators",
     "hourly_load_profile": "operators",
     "journey_time_histogram": "operators",
@@ -44,7 +50,9 @@ REFERENCE_SQL = {
     "night_departures": "operators",
     "normalize_arrival": "functions",
     "out_of_order_files": "operators",
+    "parse_clock": "operators",
     "peak_hours_by_hour": "operators",
+    "peak_label": "operators",
     "peak_share_by_route": "operators",
     "pending_batches": "operators",
     "period_coverage": "operators",
@@ -56,9 +64,12 @@ REFERENCE_SQL = {
     "retention_candidates": "operators",
     "retention_keep_latest": "operators",
     "rolling_route_delay_7d": "operators",
+    "route_average_delay": "operators",
+    "route_average_passengers": "operators",
     "route_batch_stats": "operators",
     "route_stats_all_batches": "operators",
     "route_stats_merge": "operators",
+    "route_total_delay": "operators",
     "route_trip_count": "operators",
     "short_turnarounds": "operators",
     "station_activity": "operators",
