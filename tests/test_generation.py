@@ -89,3 +89,56 @@ def test_same_seed_same_lines_whatever_the_partitioning(generated, period_table)
     assert generated.exceptAll(again).isEmpty() and again.exceptAll(generated).isEmpty()
     other = periods.generate_trips(period_table, seed=6)
     assert not generated.exceptAll(other).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def drawn(period_table):
+    return periods.draw_trip_attributes(periods.trip_slots(period_table, seed=5), seed=5).cache()
+
+
+def test_slots_carry_the_sampled_weather_days(drawn, period_table):
+    weather = periods.sample_weather_days(period_table, seed=5)
+    per_day = drawn.groupBy("feed", "batch", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("line").alias("lines"),
+        F.min("bad_weather").alias("lo"), F.max("bad_weather").alias("hi"))
+    assert per_day.where((F.col("n") != 32) | (F.col("lines") != 32)
+                         | (F.col("lo") != F.col("hi"))).isEmpty()
+    bad = per_day.where("hi").select("feed", "batch", "day")
+    assert bad.exceptAll(weather).isEmpty() and weather.exceptAll(bad).isEmpty()
+
+
+def test_each_injection_changes_only_its_own_slots(drawn):
+    keep = [*periods.SLOT_KEY, "TransportType", "bad_weather"]
+    before = drawn.select(*keep, "hour", "ride", "Delay", "route")
+    night = periods.inject_night_buses(drawn, seed=5).select(*keep, F.col("hour").alias("after"))
+    j = before.join(night, keep)
+    assert j.where((F.col("after") != F.col("hour"))
+                   & ((F.col("TransportType") != "Bus") | (F.col("after") != 3))).isEmpty()
+    bus = j.where(F.col("TransportType") == "Bus").agg(F.avg((F.col("after") == 3).cast("int")))
+    assert abs(bus.first()[0] - 0.05) <= 0.01
+
+    short = periods.inject_short_trips(drawn, seed=5).select(*keep, F.col("ride").alias("after"))
+    j = before.join(short, keep)
+    changed = F.col("after") != F.col("ride")
+    assert j.where(changed & ~F.col("after").between(1, 5)).isEmpty()
+    assert abs(j.agg(F.avg(F.col("after").between(1, 5).cast("int"))).first()[0] - 0.05) <= 0.01
+
+    late = periods.inject_weather_delay(drawn, seed=5).select(*keep, F.col("Delay").alias("after"))
+    j = before.join(late, keep)
+    extra = F.col("after") - F.col("Delay")
+    assert j.where(F.when(F.col("bad_weather"), ~extra.between(10, 60))
+                   .otherwise(extra != 0)).isEmpty()
+
+    moved = periods.inject_reroutes(drawn, seed=5).select(*keep, F.col("route").alias("after"))
+    j = before.join(moved, keep)
+    assert j.where((F.col("after") != F.col("route")) & ~F.col("bad_weather")).isEmpty()
+    assert j.where(~F.col("after").between(1, 10)).isEmpty()
+
+
+def test_clock_minutes_carry_past_midnight(spark):
+    rows = [(5, 0, 10, 0, "05:10"), (22, 59, 1, 0, "23:00"), (22, 50, 120, 75, "26:05"),
+            (3, 7, 1, 0, "03:08"), (0, 0, 0, 0, "00:00")]
+    df = spark.createDataFrame(rows, "h int, m int, ride int, delay int, want string")
+    got = df.select(periods.add_clock_minutes(F.col("h"), F.col("m"), F.col("ride"),
+                                              F.col("delay")).alias("got"), "want")
+    assert got.where(F.col("got") != F.col("want")).isEmpty()

@@ -71,8 +71,84 @@ def sample_weather_days(periods: DataFrame, seed: int = DEFAULT_SEED,
             .where(F.col("_r") <= days_per_period).select("feed", "batch", "day"))
 
 
-def _clock(hour: Column, minute: Column) -> Column:
-    return clock.format_clock(hour, minute)
+SLOT_KEY = ["feed", "batch", "day", "line"]
+
+
+def _draw(seed: int, tag: str) -> Column:
+    return uniform(seed, tag, *[F.col(c) for c in SLOT_KEY])
+
+
+def trip_slots(periods: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """32 numbered line slots per day of every non-empty period.
+
+    Each slot carries ``bad_weather``: whether its day is one of the period's
+    sampled bad-weather days. The day list is joined to the sampled days on
+    (feed, batch, day), then every day row is exploded into its slots inside
+    the task, so no shuffle grows with the slot count.
+    """
+    weather = sample_weather_days(periods, seed).withColumn("_bad", F.lit(True))
+    return (period_days(periods)
+            .join(weather, ["feed", "batch", "day"], "left")
+            .select("feed", "batch", "day",
+                    F.explode(F.sequence(F.lit(0), F.lit(LINES_PER_DAY - 1))).alias("line"),
+                    F.coalesce("_bad", F.lit(False)).alias("bad_weather")))
+
+
+def draw_trip_attributes(slots: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Independent uniform draws per slot, bounds included, before any anomaly.
+
+    Mode from the four modes, route 1-10, two stations 1-20, departure hour
+    5-22 and minute 0-59, ride 10-120 minutes, delay 0-15 minutes and
+    passengers 1-100.
+    """
+    mode = F.element_at(F.array(*[F.lit(m) for m in MODES]),
+                        whole_draw(_draw(seed, "mode"), 1, len(MODES)))
+    return slots.withColumns({
+        "TransportType": mode,
+        "route": whole_draw(_draw(seed, "route"), 1, ROUTES),
+        "hour": whole_draw(_draw(seed, "hour"), *DEPARTURE_HOURS),
+        "minute": whole_draw(_draw(seed, "minute"), 0, 59),
+        "ride": whole_draw(_draw(seed, "ride"), *RIDE_MINUTES),
+        "Delay": whole_draw(_draw(seed, "delay"), *DELAY_MINUTES),
+        "Passengers": whole_draw(_draw(seed, "passengers"), *PASSENGERS),
+        "from_station": whole_draw(_draw(seed, "from"), 1, STATIONS),
+        "to_station": whole_draw(_draw(seed, "to"), 1, STATIONS),
+    })
+
+
+def inject_night_buses(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A bus slot leaves in hour 3 with chance 5%; other modes keep their hour."""
+    night = (F.col("TransportType") == "Bus") & (_draw(seed, "night") < NIGHT_BUS_RATE)
+    return trips.withColumn("hour", F.when(night, F.lit(NIGHT_BUS_HOUR)).otherwise(F.col("hour")))
+
+
+def inject_short_trips(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A slot's ride lasts 1 to 5 minutes with chance 5%."""
+    short = whole_draw(_draw(seed, "short_ride"), *SHORT_RIDE_MINUTES)
+    return trips.withColumn("ride", F.when(_draw(seed, "short") < SHORT_RIDE_RATE, short)
+                            .otherwise(F.col("ride")))
+
+
+def inject_weather_delay(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every slot on a bad-weather day adds 10 to 60 minutes to its delay."""
+    extra = whole_draw(_draw(seed, "extra"), *WEATHER_EXTRA_DELAY)
+    return trips.withColumn("Delay", F.col("Delay") + F.when(F.col("bad_weather"), extra)
+                            .otherwise(F.lit(0)))
+
+
+def inject_reroutes(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A bad-weather slot redraws its route with chance 10%; the redraw may repeat it."""
+    rerouted = whole_draw(_draw(seed, "reroute_route"), 1, ROUTES)
+    hit = F.col("bad_weather") & (_draw(seed, "reroute") < WEATHER_REROUTE_RATE)
+    return trips.withColumn("route", F.when(hit, rerouted).otherwise(F.col("route")))
+
+
+def add_clock_minutes(hour: Column, minute: Column, *minutes: Column) -> Column:
+    """``HH:mm`` of a clock plus whole minutes; minutes carry into an hour not wrapped at 24."""
+    total = hour * 60 + minute
+    for m in minutes:
+        total = total + m
+    return clock.format_clock(F.floor(total / 60).cast("int"), F.pmod(total, F.lit(60)))
 
 
 def generate_trips(periods: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -85,47 +161,20 @@ def generate_trips(periods: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     chance 10%. The arrival is departure plus ride plus delay, with minutes
     carried into an hour that is not wrapped at midnight.
     """
-    weather = sample_weather_days(periods, seed).withColumn("_bad", F.lit(True))
-    lines = (period_days(periods)
-             .join(weather, ["feed", "batch", "day"], "left")
-             .select("feed", "batch", "day", F.coalesce("_bad", F.lit(False)).alias("_bad"),
-                     F.explode(F.sequence(F.lit(0), F.lit(LINES_PER_DAY - 1))).alias("_line")))
-    key = [F.col("feed"), F.col("batch"), F.col("day"), F.col("_line")]
-
-    def draw(tag: str) -> Column:
-        return uniform(seed, tag, *key)
-
-    mode = F.element_at(F.array(*[F.lit(m) for m in MODES]),
-                        whole_draw(draw("mode"), 1, len(MODES)))
-    route = whole_draw(draw("route"), 1, ROUTES)
-    rerouted = whole_draw(draw("reroute_route"), 1, ROUTES)
-    route = F.when(F.col("_bad") & (draw("reroute") < WEATHER_REROUTE_RATE), rerouted) \
-        .otherwise(route)
-    hour = whole_draw(draw("hour"), *DEPARTURE_HOURS)
-    hour = F.when((mode == "Bus") & (draw("night") < NIGHT_BUS_RATE),
-                  F.lit(NIGHT_BUS_HOUR)).otherwise(hour)
-    minute = whole_draw(draw("minute"), 0, 59)
-    ride = F.when(draw("short") < SHORT_RIDE_RATE,
-                  whole_draw(draw("short_ride"), *SHORT_RIDE_MINUTES)) \
-        .otherwise(whole_draw(draw("ride"), *RIDE_MINUTES))
-    delay = whole_draw(draw("delay"), *DELAY_MINUTES)
-    delay = delay + F.when(F.col("_bad"), whole_draw(draw("extra"), *WEATHER_EXTRA_DELAY)) \
-        .otherwise(F.lit(0))
-    drawn = lines.select(
+    drawn = draw_trip_attributes(trip_slots(periods, seed), seed)
+    for step in (inject_reroutes, inject_night_buses, inject_short_trips, inject_weather_delay):
+        drawn = step(drawn, seed)
+    lines = drawn.select(
         "feed", "batch",
         F.date_format("day", "yyyy-MM-dd").alias("Date"),
-        mode.alias("TransportType"),
-        F.concat(F.lit("Route_"), route).alias("Route"),
-        hour.alias("_h"), minute.alias("_m"), ride.alias("_ride"), delay.alias("Delay"),
-        whole_draw(draw("passengers"), *PASSENGERS).alias("Passengers"),
-        F.concat(F.lit("Station_"), whole_draw(draw("from"), 1, STATIONS)).alias(
-            "DepartureStation"),
-        F.concat(F.lit("Station_"), whole_draw(draw("to"), 1, STATIONS)).alias(
-            "ArrivalStation"))
-    arrival = F.col("_h") * 60 + F.col("_m") + F.col("_ride") + F.col("Delay")
-    typed = drawn.withColumns({
-        "DepartureTime": _clock(F.col("_h"), F.col("_m")),
-        "ArrivalTime": _clock(F.floor(arrival / 60).cast("int"), F.pmod(arrival, F.lit(60))),
-    })
-    return typed.select("feed", "batch", *[F.col(c).cast("string").alias(c)
+        "TransportType",
+        F.concat(F.lit("Route_"), F.col("route")).alias("Route"),
+        clock.format_clock(F.col("hour"), F.col("minute")).alias("DepartureTime"),
+        add_clock_minutes(F.col("hour"), F.col("minute"), F.col("ride"),
+                          F.col("Delay")).alias("ArrivalTime"),
+        "Passengers",
+        F.concat(F.lit("Station_"), F.col("from_station")).alias("DepartureStation"),
+        F.concat(F.lit("Station_"), F.col("to_station")).alias("ArrivalStation"),
+        "Delay")
+    return lines.select("feed", "batch", *[F.col(c).cast("string").alias(c)
                                            for c in RAW_COLUMNS])

@@ -410,6 +410,56 @@ def generate_trips(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.write_raw_batches(spark, lines, run_folder(spark, "generated") + "/raw")
 
 
+def trip_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 line slots of every day of every batch period, with the bad-weather flag."""
+    return periods.trip_slots(_periods(spark, folder))
+
+
+def draw_trip_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot's uniform attribute draws, before any injected anomaly."""
+    return periods.draw_trip_attributes(periods.trip_slots(_periods(spark, folder)))
+
+
+def _drawn(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    attrs = periods.draw_trip_attributes(periods.trip_slots(_periods(spark, folder)))
+    return attrs.withColumn(f"drawn_{column}", F.col(column))
+
+
+def inject_night_buses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot's drawn departure hour and the hour after night buses are injected."""
+    return periods.inject_night_buses(_drawn(spark, folder, "hour")).select(
+        *periods.SLOT_KEY, "TransportType", "drawn_hour", "hour")
+
+
+def inject_short_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot's drawn ride and the ride after short trips are injected."""
+    return periods.inject_short_trips(_drawn(spark, folder, "ride")).select(
+        *periods.SLOT_KEY, "drawn_ride", "ride")
+
+
+def inject_weather_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot's drawn delay and the delay after bad-weather days add theirs."""
+    return periods.inject_weather_delay(_drawn(spark, folder, "Delay")).select(
+        *periods.SLOT_KEY, "bad_weather", "drawn_Delay", "Delay")
+
+
+def inject_reroutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot's drawn route and the route after bad-weather redraws."""
+    return periods.inject_reroutes(_drawn(spark, folder, "route")).select(
+        *periods.SLOT_KEY, "bad_weather", "drawn_route", "route")
+
+
+def add_clock_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every generated slot's departure, ride and delay, and the arrival clock they add up to."""
+    drawn = periods.draw_trip_attributes(periods.trip_slots(_periods(spark, folder)))
+    for step in (periods.inject_reroutes, periods.inject_night_buses,
+                 periods.inject_short_trips, periods.inject_weather_delay):
+        drawn = step(drawn)
+    return drawn.select(*periods.SLOT_KEY, "hour", "minute", "ride", "Delay",
+                        periods.add_clock_minutes(F.col("hour"), F.col("minute"), F.col("ride"),
+                                                  F.col("Delay")).alias("ArrivalTime"))
+
+
 def write_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Write every trip line into CSV batch files of a new raw area and read them back."""
     return lifecycle.write_raw_batches(spark, _trips(spark, folder),
