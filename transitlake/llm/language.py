@@ -54,10 +54,10 @@ class LanguageModel:
                     grams[gram] = words[row].copy()
         kept = [g for g, n in grams.items() if n.sum() > 2]
         total = words.sum(0) + 1
-        self.word_scores = np.log((words + 0.1) / total).astype(np.float32)
-        self.gram_row = {g: i for i, g in enumerate(kept)}
-        table = np.array([grams[g] for g in kept]).reshape(len(kept), len(column))
-        self.gram_scores = np.log((table + 0.1) / total).astype(np.float32)
+        self.grams_at = {g: len(words) + i for i, g in enumerate(kept)}
+        table = np.concatenate([words, np.array([grams[g] for g in kept]).reshape(len(kept), len(column))])
+        #: A row for every word, then one for every n-gram.
+        self.scores = np.log((table + 0.1) / total)
 
     @staticmethod
     def grams(word: str) -> Iterator[list[str]]:
@@ -66,14 +66,14 @@ class LanguageModel:
         for n in range(ORDER, 0, -1):
             yield [padded[i:i + n] for i in range(len(padded) - n + 1) if padded[i:i + n] != " "]
 
-    def word(self, word: str) -> np.ndarray:
-        """The word's score in every language; zero if nothing of it is known."""
+    def evidence(self, word: str) -> list[int]:
+        """Rows of ``scores`` whose mean is the word's score; none if nothing of it is known."""
         if (row := self.words.get(word)) is not None:
-            return self.word_scores[row]
+            return [row]
         for order in self.grams(word):
-            if rows := [self.gram_row[g] for g in order if g in self.gram_row]:
-                return self.gram_scores[rows].mean(0)
-        return np.zeros(len(self.languages), np.float32)
+            if rows := [self.grams_at[g] for g in order if g in self.grams_at]:
+                return rows
+        return []
 
 
 class TextScorer:
@@ -82,23 +82,30 @@ class TextScorer:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.known: dict[bytes, int] = {}
-        self.rows = np.zeros((1024, len(model.languages) + 1), np.float32)
-
-    def _row(self, chunk: bytes) -> int:
-        words = WORD.findall(chunk.decode().lower())
-        row = len(self.known)
-        if row == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[row] = 0
-        for word in words:
-            self.rows[row, :-1] += self.model.word(word)
-        self.rows[row, -1] = len(words)
-        self.known[chunk] = row
-        return row
+        #: Per chunk the sum of its words' scores, and their number.
+        self.sums = np.zeros((1024, len(model.languages) + 1))
+
+    def learn(self, chunks: list[bytes]) -> None:
+        """Score chunks that are not in the memo yet."""
+        rows, shares, owners, at = [], [], [], len(self.known)
+        while at + len(chunks) > len(self.sums):
+            self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
+        self.sums[at:at + len(chunks)] = 0
+        for chunk in chunks:
+            words = WORD.findall(chunk.decode().lower())
+            self.sums[at, -1] = len(words)
+            for word in words:
+                found = self.model.evidence(word)
+                rows += found
+                shares += [1 / len(found)] * len(found) if found else []
+                owners += [at] * len(found)
+            self.known[chunk] = at
+            at += 1
+        np.add.at(self.sums[:, :-1], owners, self.model.scores[rows] * np.array(shares)[:, None])
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood; ``und`` without letters."""
-        total = np.zeros(self.rows.shape[1])
+        total = np.zeros(self.sums.shape[1])
         chunks = (text or b"").split()
         for at in range(0, len(chunks), 65536):
             part = chunks[at:at + 65536]
@@ -106,8 +113,9 @@ class TextScorer:
                 self.known = {}
             found = list(map(self.known.get, part))
             if None in found:
-                found = [self.known[c] if c in self.known else self._row(c) for c in part]
-            total += self.rows[found].sum(0, dtype=np.float64)
+                self.learn(list({c for c, row in zip(part, found) if row is None}))
+                found = list(map(self.known.get, part))
+            total += self.sums[found].sum(0)
         if not total[-1] or not self.model.languages:
             return "und", 0.0
         odds = np.exp(total[:-1] - total[:-1].max())

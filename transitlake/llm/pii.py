@@ -184,7 +184,7 @@ class Tagger:
             d_h, d_c = d_z @ self.p["h"].transpose(0, 2, 1), d_c * f
         return grads
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 150, batch: int = 96, rate: float = 0.03) -> Tagger:
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 120, batch: int = 96, rate: float = 0.03) -> Tagger:
         rng = np.random.default_rng(11)
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}
         power = {k: np.zeros_like(v) for k, v in self.p.items()}
