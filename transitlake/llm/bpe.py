@@ -16,7 +16,6 @@ follow.
 from __future__ import annotations
 
 import json
-import re
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -27,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.chunks import ChunkMemo
+from transitlake.llm.chunks import TextEncoder
 from transitlake.llm.storage import by_slices, slices
 
 
@@ -123,44 +122,15 @@ class TokenAutomaton:
 
 
 class WordCodec:
-    """Encodes chunks of text with an automaton and spells ids back by their arc labels."""
+    """Encodes texts with an automaton and spells ids back by their arc labels."""
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
         parsed = json.loads(spec)
         model = parsed["model"]
         self.automaton = TokenAutomaton(model["vocab"], [tuple(m) for m in model["merges"]],
                                         model["end_of_word_suffix"])
-        self.added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.labels = {i: t for t, i in [*model["vocab"].items(), *self.added.items()]}
-        self.splitter = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
-        text_rules = Tokenizer.from_str(spec)
-        self.normalize = text_rules.normalizer.normalize_str
-        self.split = text_rules.pre_tokenizer.pre_tokenize_str
-        self.words: dict[str, list[int]] = {}
-        self.memo = ChunkMemo(lambda new: [np.array(self.chunk(c), "<u4").tobytes() for c in new])
-
-    def word(self, word: str) -> list[int]:
-        tokens = self.words.get(word)
-        if tokens is None:
-            tokens = self.automaton.encode(word)
-            if len(self.words) > 200_000:
-                self.words = {}
-            if len(word) <= 64:
-                self.words[word] = tokens
-        return tokens
-
-    def chunk(self, chunk: str) -> list[int]:
-        """Ids of a piece of text without its own memo: special tokens, then pre-split words."""
-        tokens: list[int] = []
-        for part in self.splitter.split(chunk):
-            if part in self.added:
-                tokens.append(self.added[part])
-            elif part:
-                for word, _ in self.split(self.normalize(part)):
-                    tokens += self.word(word)
-        return tokens
+        self.encoder = TextEncoder(spec, self.automaton.encode)
+        self.labels = {i: t for t, i in [*model["vocab"].items(), *self.encoder.added.items()]}
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -183,9 +153,9 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         spec = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _codec(spec.value).memo
+        encoder = _codec(spec.value).encoder
         for batch in slices(batches):
-            ids = pa.array(map(memo.ids, batch[1].to_pylist()), pa.binary())
+            ids = pa.array(map(encoder.ids, batch[1].to_pylist()), pa.binary())
             yield pa.record_batch([batch[0], ids], names=["doc_id", "ids"])
 
     rows = documents.select("doc_id", F.col("text").cast("binary"))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.chunks import ChunkMemo
+from transitlake.llm.chunks import TextEncoder
 from transitlake.llm.storage import slices
 
 #: Shorter pieces than 1/CLASSES of a sequence share the last class.
@@ -93,19 +93,12 @@ class HarmonicPacker:
 
 
 @lru_cache(maxsize=2)
-def _memo(spec: str) -> ChunkMemo:
-    """One memo per worker and tokenizer, kept between tasks."""
+def _encoder(spec: str) -> TextEncoder:
+    """One encoder per worker and tokenizer, kept between tasks."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(new: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(new, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    return ChunkMemo(encode)
+    model = Tokenizer.from_str(spec).model
+    return TextEncoder(spec, lambda word: [t.id for t in model.tokenize(word)])
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 2048,
@@ -125,7 +118,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _memo(spec.value)
+        encoder = _encoder(spec.value)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
 
         def batch_of(pieces: list[tuple]) -> pa.RecordBatch:
@@ -135,7 +128,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
         for batch in slices(batches):
             pieces = []
             for doc, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                pieces.extend(packer.add(doc, np.frombuffer(memo.ids(text) + end, "<u4")))
+                pieces.extend(packer.add(doc, np.frombuffer(encoder.ids(text) + end, "<u4")))
             if pieces:
                 yield batch_of(pieces)
         if pieces := list(packer.finish()):
