@@ -19,7 +19,6 @@ import json
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.chunks import TextEncoder
-from transitlake.llm.storage import by_slices, slices
+from transitlake.llm.storage import by_slices, held, slices
 
 
 class TokenAutomaton:
@@ -136,10 +135,9 @@ class WordCodec:
         return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
 def _codec(spec: str) -> WordCodec:
-    """One codec per worker and tokenizer, kept between tasks."""
-    return WordCodec(spec)
+    """One codec per worker, kept between tasks."""
+    return held(("codec", spec), lambda: WordCodec(spec))
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 import regex
 
 #: Chunks and words a worker remembers (about 200 bytes each); a full memo starts afresh.
-MEMO_CHUNKS, MEMO_WORDS = 1_200_000, 600_000
+MEMO_CHUNKS, MEMO_WORDS = 800_000, 500_000
 #: Longer chunks and words are tokenized each time they occur.
 MEMO_LENGTH = 64
 

@@ -7,9 +7,9 @@ decides, so that rare and new words still speak for their language.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,12 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.llm.storage import by_slices, slices
+from transitlake.llm.storage import by_slices, held, slices
 
 WORD = regex.compile(r"\p{L}+")
 #: Longest n-gram of a word between blanks.
 ORDER = 4
-MEMO_CHUNKS = 400_000
+MEMO_CHUNKS = 500_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,12 +140,6 @@ def fit_languages(labelled: DataFrame, documents: int = 3000, words: int = 10_00
     return LanguageModel([(r["lang"], r["word"], r["n"]) for r in top.orderBy("lang", "place").collect()])
 
 
-@lru_cache(maxsize=1)
-def _scorer(model: LanguageModel) -> TextScorer:
-    """One scorer per worker and model, kept between tasks."""
-    return TextScorer(model)
-
-
 def predicted_language(text: Column, model: LanguageModel, documents: DataFrame) -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1) for every whole text.
 
@@ -154,9 +148,10 @@ def predicted_language(text: Column, model: LanguageModel, documents: DataFrame)
     name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    key = ("language", uuid.uuid4().hex)
 
     def predict(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(shared.value)
+        scorer = held(key, lambda: TextScorer(shared.value))
         found = [scorer.predict(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
@@ -166,4 +161,5 @@ def predicted_language(text: Column, model: LanguageModel, documents: DataFrame)
     def run(texts: pa.Array) -> pa.Array:
         return sliced(texts)
 
-    return F.arrow_udf(run, "lang string, score double")(text.cast("binary"))
+    # Not to be run again for every use of its result.
+    return F.arrow_udf(run, "lang string, score double").asNondeterministic()(text.cast("binary"))

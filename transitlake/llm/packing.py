@@ -10,7 +10,6 @@ which is cut there; a sequence therefore has no padding and at most one such cut
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.chunks import TextEncoder
-from transitlake.llm.storage import slices
+from transitlake.llm.storage import held, slices
 
 #: Shorter pieces than 1/CLASSES of a sequence share the last class.
 CLASSES = 32
@@ -92,9 +91,8 @@ class HarmonicPacker:
             yield from self._close(pieces)
 
 
-@lru_cache(maxsize=2)
 def _encoder(spec: str) -> TextEncoder:
-    """One encoder per worker and tokenizer, kept between tasks."""
+    """An encoder that finds new words' ids with the tokenizer's own model."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(spec).model
@@ -118,7 +116,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
+        encoder = held(("packing", spec.value), lambda: _encoder(spec.value))
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
 
         def batch_of(pieces: list[tuple]) -> pa.RecordBatch:

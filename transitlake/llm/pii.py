@@ -360,7 +360,8 @@ def personal_spans(text: Column, tagger: Tagger | None, documents: DataFrame) ->
     def run(texts: pa.Array) -> pa.Array:
         return sliced(texts)
 
-    return F.arrow_udf(run, f"base {SPANS}, more {SPANS}")(text.cast("string"))
+    # Not to be run again for every use of its result.
+    return F.arrow_udf(run, f"base {SPANS}, more {SPANS}").asNondeterministic()(text.cast("string"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -378,4 +379,4 @@ def masked(text: Column, spans: Column) -> Column:
     def run(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(mask, texts.to_pylist(), spans.to_pylist()), pa.string())
 
-    return F.arrow_udf(run, "string")(text, spans)
+    return F.arrow_udf(run, "string").asNondeterministic()(text, spans)
