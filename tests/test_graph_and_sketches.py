@@ -18,6 +18,8 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from transitlake.plans import jobs
+from transitlake.session import run_folder
 from transitlake.operators import graph, sketches
 
 RAW = ["feed", "batch", "Date", "TransportType", "Route", "DepartureTime", "ArrivalTime",
@@ -227,3 +229,12 @@ def test_stratified_sample_sizes_membership_and_stability(lines, spark):
         assert set(got[key]) <= trips
     again = sketches.stratified_trip_sample(df.repartition(5), k=k, seed=11)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, sample.collect()), key=str)
+
+
+def test_sample_is_written_from_a_default_session(spark, data_dir):
+    path = f"{run_folder(spark, 'test-sample')}/sample"
+    jobs.stratified_trip_sample(spark, f"{data_dir}/odd").write.parquet(path)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    assert exact.read.parquet(path).columns[:5] == ["feed", "route", "Date", "TransportType", "Route"]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"

@@ -286,7 +286,14 @@ def approx_heavy_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_trip_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.stratified_trip_sample(_trips(spark, folder))
+    """A sample per feed and route, in a case-sensitive session of its own.
+
+    The result holds both ``route`` and ``Route``, which the caller's session
+    could not write.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return sketches.stratified_trip_sample(_trips(session, folder))
 
 
 # Station networks and learning -----------------------------------------------

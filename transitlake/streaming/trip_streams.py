@@ -114,20 +114,23 @@ DAILY_WINDOW_COLUMNS = ["feed", "route", "day", "trips", "avg_delay", "max_delay
 
 
 def daily_delay_windows(lines: DataFrame, sink: str, checkpoint: str,
-                        lateness: str = "3 days", trigger: dict | None = None
+                        lateness: str = "40 days", trigger: dict | None = None
                         ) -> StreamingQuery:
     """Daily delay windows per (feed, clean route), in service-day event time.
 
     A line's event time is its service day. The watermark trails the latest
     day seen by ``lateness``; a window is written once the watermark passes
     its end and is never changed afterwards, and lines for a day the
-    watermark has already passed are dropped. Lines without a valid day or
-    route are left out.
+    watermark has already passed are dropped. The default lateness spans a
+    month-long batch file. Lines without a valid day or route are left out,
+    and so are those for a day still to come: they are typing errors, which
+    would close the windows of all days before them. Days stand for UTC days
+    inside the windows, so the result is the same in every session time zone.
     """
     typed = (cast_trips(lines)
              .withColumns({"route": clean_label(F.col("Route")),
-                           "event_time": F.col("Date").cast("timestamp")})
-             .where(F.col("event_time").isNotNull() & F.col("route").isNotNull()))
+                           "event_time": F.timestamp_seconds(F.unix_date("Date") * F.lit(86400))})
+             .where((F.col("Date") <= F.current_date()) & F.col("route").isNotNull()))
     windows = (typed.withWatermark("event_time", lateness)
                .groupBy("feed", "route", F.window("event_time", "1 day"))
                .agg(F.count(F.lit(1)).alias("trips"),
@@ -135,7 +138,8 @@ def daily_delay_windows(lines: DataFrame, sink: str, checkpoint: str,
                     F.max("Delay").alias("max_delay"),
                     F.coalesce(F.sum("Passengers"), F.lit(0)).cast("bigint")
                     .alias("passengers"))
-               .select("feed", "route", F.to_date(F.col("window.start")).alias("day"),
+               .select("feed", "route", F.date_from_unix_date(
+                   (F.unix_seconds("window.start") / 86400).cast("int")).alias("day"),
                        "trips", "avg_delay", "max_delay", "passengers"))
     writer = (windows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
