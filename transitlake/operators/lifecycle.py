@@ -23,8 +23,8 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from transitlake.functions.labels import archived_batch
 from transitlake.operators import zones
 from transitlake.operators.enrich import PROCESSED_COLUMNS, enrich_trips
-from transitlake.sources.areas import (RAW_TEXT_SCHEMA, batch_paths, existing, list_area,
-                                       read_batches, with_partition_columns, write_batches)
+from transitlake.sources.areas import (RAW_TEXT_SCHEMA, batch_files, list_area, read_by_header,
+                                       with_partition_columns, write_batches)
 
 _TYPES = {
     "Date": DateType(), "Passengers": IntegerType(), "Delay": IntegerType(),
@@ -41,11 +41,16 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_listed(spark: SparkSession, root: str, batches: DataFrame,
                 schema: StructType = RAW_TEXT_SCHEMA) -> DataFrame:
-    """Lines of the listed (feed, batch) directories of an area that exist."""
-    paths = existing(spark, batch_paths(root, batches))
+    """Lines of the listed (feed, batch) pairs that an area holds, columns found by header name.
+
+    Only file paths reach the driver, as Spark's own file index holds them.
+    """
+    wanted = batches.select("feed", "batch").distinct()
+    files = batch_files(spark, root).where("length > 0").join(wanted, ["feed", "batch"], "left_semi")
+    paths = [row["path"] for row in files.select("path").toLocalIterator()]
     if not paths:
         return _empty(spark, schema)
-    return read_batches(spark, root, schema, paths)
+    return read_by_header(spark, paths, schema)
 
 
 def enrich_batches(spark: SparkSession, raw_root: str, processed_root: str,

@@ -14,7 +14,7 @@ and a null is an empty field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,6 +32,9 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
+#: Columns that a delivered file may hold beside the expected ones.
+EXTRA_COLUMNS = 16
+
 RAW_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
 
 
@@ -60,44 +63,68 @@ def write_batches(df: DataFrame, root: str, columns: list[str] | None = None,
         writer.format(fmt).save(root)
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType = RAW_TEXT_SCHEMA,
-                 paths: list[str] | None = None, fmt: str = "csv") -> DataFrame:
-    """Read an area (or only the given batch directories) with a declared schema.
-
-    The header line is checked against the schema's names, so a file whose
-    columns are in another order fails instead of shifting values.
-    """
-    full = with_partition_columns(schema)
-    reader = spark.read.schema(full).option("basePath", root)
-    if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).option("multiLine", "true").option(
-            "enforceSchema", "false")
-        return reader.csv(paths if paths is not None else root)
-    return reader.format(fmt).load(paths if paths is not None else root)
+def named(path: Column) -> list[Column]:
+    """``feed`` and ``batch`` of a file: from its partition folders, else its folder and name."""
+    partition = r"/feed=([^/]*)/batch=([^/]*)/[^/]*$"
 
+    def text(group: int) -> Column:
+        # Spark writes special characters of partition names as %XX.
+        escaped = F.regexp_replace(F.regexp_extract(path, partition, group), r"\+", "%2B")
+        return F.when(path.rlike(partition), F.url_decode(escaped)).otherwise(
+            F.regexp_extract(path, r"([^/]*)/([^/]*)$", group))
 
-# Characters Spark escapes as %XX in partition directory names.
-_ESCAPED = set('"%\'*/:=?\\\x7f{[]^')
+    return [text(1).alias("feed"), text(2).alias("batch")]
 
 
-def _escape(value: str) -> str:
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch
-                   for ch in value)
+def batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of an area: feed, batch, path, length and modificationTime; contents are not read.
 
+    Empty files hold no lines and are not listed.
 
-def batch_path(root: str, feed: str, batch: str) -> str:
-    """Directory of one batch in an area."""
-    return f"{root.rstrip('/')}/feed={_escape(feed)}/batch={_escape(batch)}"
+    An area holds partition folders, as ``write_batches`` makes them, or plain
+    files such as ``<feed>/data-01.csv``, or both.
+    """
+    if not existing(spark, [root]):
+        return spark.createDataFrame(
+            [], "feed string, batch string, path string, length bigint, modificationTime timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(*named(F.col("path")), "path", "length", "modificationTime")
 
 
-def batch_paths(root: str, batches: DataFrame) -> list[str]:
-    """Directories of the (feed, batch) pairs of ``batches``.
+def read_by_header(spark: SparkSession, paths: list[str], schema: StructType = RAW_TEXT_SCHEMA,
+                   multiline: bool = False) -> DataFrame:
+    """Lines of CSV files with every column found by its name in the file's own header.
 
-    Only the names reach the driver (one short string per batch), which is
-    what Spark's own file index holds for the paths it reads.
+    Headers may be in any order and case, hold blanks around names, a byte-order
+    mark and up to ``EXTRA_COLUMNS`` further columns, which are left out. A file
+    without all names of ``schema`` has no usable header and gives no lines.
+    Values that do not fit their type become null. Only values with line
+    breaks need ``multiline``, which reads each file in one task.
     """
-    return [batch_path(root, r["feed"], r["batch"])
-            for r in batches.select(*PARTITION_COLUMNS).distinct().toLocalIterator()]
+    names = [f.name.lower() for f in schema.fields]
+    wide = StructType([StructField(f"_{i}", StringType()) for i in range(len(names) + EXTRA_COLUMNS)])
+    options = CSV_OPTIONS | {"header": "false", "nullValue": "\u0000", "multiLine": str(multiline).lower()}
+    lines = spark.read.schema(wide).options(**options).option("recursiveFileLookup", "true").csv(paths).select(
+        F.col("_metadata.file_path").alias("_file"), F.array(*wide.fieldNames()).alias("_values"))
+
+    def header(values: Column) -> Column:
+        return F.transform(values, lambda v: F.lower(F.regexp_replace(v, r"^[\s\uFEFF]+|[\s\uFEFF]+$", "")))
+
+    def complete(found: Column) -> Column:
+        return F.size(F.array_except(F.array(*map(F.lit, names)), found)) == 0
+
+    found = header(F.split(F.regexp_replace("value", '"', ""), ","))
+    heads = spark.read.option("recursiveFileLookup", "true").text(paths).where(
+        F.lower("value").contains(names[0])).select(
+        F.col("_metadata.file_path").alias("_file"), found.alias("_names")).where(complete(F.col("_names")))
+    heads = heads.groupBy("_file").agg(F.first("_names").alias("_names"))
+    # A line is a header only if it starts with a header's first name, which no other line does.
+    first = F.element_at(header(F.slice("_values", 1, 1)), 1)
+    lines = lines.join(heads, "_file").where(~first.eqNullSafe(F.col("_names")[0]) | ~complete(header(F.col("_values"))))
+    path = F.url_decode(F.regexp_replace("_file", r"\+", "%2B"))
+    return lines.select(*[
+        F.col("_values")[F.array_position("_names", f.name.lower()).cast("int") - 1].try_cast(f.dataType).alias(f.name)
+        for f in schema.fields], *named(path))
 
 
 def existing(spark: SparkSession, paths: list[str]) -> list[str]:
@@ -113,19 +140,13 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def list_area(spark: SparkSession, root: str, area: str) -> DataFrame:
-    """Listing of an area from storage: one row per (feed, batch) directory.
+    """Listing of an area from storage: one row per (feed, batch).
 
     Columns as an area listing: area, feed, name, size_bytes, modified_at.
     File contents are not read (only paths, sizes and times). A missing
     area is an empty listing.
     """
-    schema = "area string, feed string, name string, size_bytes bigint, modified_at timestamp_ntz"
-    if not existing(spark, [root]):
-        return spark.createDataFrame([], schema)
-    files = (spark.read.format("binaryFile").option("basePath", root)
-             .option("pathGlobFilter", "part-*").load(root))
-    return (files.groupBy("feed", "batch").agg(
-                F.sum("length").alias("size_bytes"),
-                F.max("modificationTime").cast("timestamp_ntz").alias("modified_at"))
-            .select(F.lit(area).alias("area"), F.col("feed").cast("string"),
-                    F.col("batch").cast("string").alias("name"), "size_bytes", "modified_at"))
+    return batch_files(spark, root).groupBy("feed", "batch").agg(
+        F.sum("length").alias("size_bytes"),
+        F.max("modificationTime").cast("timestamp_ntz").alias("modified_at")).select(
+        F.lit(area).alias("area"), "feed", F.col("batch").alias("name"), "size_bytes", "modified_at")

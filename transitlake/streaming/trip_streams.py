@@ -25,8 +25,7 @@ from transitlake.functions.labels import clean_label
 from transitlake.operators.enrich import PROCESSED_COLUMNS, enrich_trips
 from transitlake.operators.lifecycle import read_listed
 from transitlake.sources import tables
-from transitlake.sources.areas import (CSV_OPTIONS, RAW_TEXT_SCHEMA, with_partition_columns,
-                                       write_batches)
+from transitlake.sources.areas import CSV_OPTIONS, named, write_batches
 
 TRIP_KEY = ["feed", *RAW_COLUMNS]
 
@@ -161,12 +160,11 @@ def enrich_stream(spark: SparkSession, raw_root: str, processed_root: str,
     again after a restart leaves the same files; the checkpoint records which
     files were seen, so they are not processed again.
     """
-    schema = with_partition_columns(RAW_TEXT_SCHEMA)
-    arrivals = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
-                .option("multiLine", "true").option("latestFirst", "false"))
+    arrivals = spark.readStream.option("recursiveFileLookup", "true").option("latestFirst", "false")
     if max_files is not None:
         arrivals = arrivals.option("maxFilesPerTrigger", str(max_files))
-    touched_lines = arrivals.csv(raw_root).select("feed", "batch")
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\\+", "%2B"))
+    touched_lines = arrivals.text(raw_root).select(*named(path))
 
     def rewrite(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
