@@ -64,14 +64,14 @@ class LanguageModel:
         """The word's n-grams, longest order first."""
         padded = f" {word} "
         for n in range(ORDER, 0, -1):
-            yield [padded[i:i + n] for i in range(len(padded) - n + 1) if padded[i:i + n] != " "]
+            yield [padded[i:i + n] for i in range(n == 1, len(padded) - n + 1 - (n == 1))]
 
     def evidence(self, word: str) -> list[int]:
         """Rows of ``scores`` whose mean is the word's score; none if nothing of it is known."""
         if (row := self.words.get(word)) is not None:
             return [row]
         for order in self.grams(word):
-            if rows := [self.grams_at[g] for g in order if g in self.grams_at]:
+            if rows := [row for row in map(self.grams_at.get, order) if row is not None]:
                 return rows
         return []
 
@@ -87,7 +87,8 @@ class TextScorer:
 
     def learn(self, chunks: list[bytes]) -> None:
         """Score chunks that are not in the memo yet."""
-        rows, shares, owners, at = [], [], [], len(self.known)
+        rows, shares, owners, first = [], [], [], len(self.known)
+        at = first
         while at + len(chunks) > len(self.sums):
             self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
         self.sums[at:at + len(chunks)] = 0
@@ -98,10 +99,12 @@ class TextScorer:
                 found = self.model.evidence(word)
                 rows += found
                 shares += [1 / len(found)] * len(found) if found else []
-                owners += [at] * len(found)
+                owners += [at - first] * len(found)
             self.known[chunk] = at
             at += 1
-        np.add.at(self.sums[:, :-1], owners, self.model.scores[rows] * np.array(shares)[:, None])
+        if rows:
+            for column, scores in enumerate(self.model.scores[rows].T):
+                self.sums[first:at, column] = np.bincount(owners, scores * shares, minlength=len(chunks))
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood; ``und`` without letters."""
