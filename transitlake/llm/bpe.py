@@ -120,24 +120,32 @@ class TokenAutomaton:
         return tokens[::-1]
 
 
+def compiled(spec: str) -> TokenAutomaton:
+    """The automaton of a tokenizer file's content."""
+    model = json.loads(spec)["model"]
+    return TokenAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"])
+
+
+def arc_labels(spec: str) -> dict[int, str]:
+    """What every id spells, special tokens included."""
+    parsed = json.loads(spec)
+    return {i: t for t, i in parsed["model"]["vocab"].items()} | {
+        t["id"]: t["content"] for t in parsed["added_tokens"]}
+
+
+def spelled(ids: bytes, labels: dict[int, str]) -> str:
+    return " ".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class WordCodec:
     """Encodes texts with an automaton and spells ids back by their arc labels."""
 
     def __init__(self, spec: str):
-        parsed = json.loads(spec)
-        model = parsed["model"]
-        self.automaton = TokenAutomaton(model["vocab"], [tuple(m) for m in model["merges"]],
-                                        model["end_of_word_suffix"])
-        self.encoder = TextEncoder(spec, self.automaton.encode)
-        self.labels = {i: t for t, i in [*model["vocab"].items(), *self.encoder.added.items()]}
+        self.encoder = TextEncoder(spec, compiled(spec).encode)
+        self.labels = arc_labels(spec)
 
     def decode(self, ids: bytes) -> str:
-        return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-def _codec(spec: str) -> WordCodec:
-    """One codec per worker, kept between tasks."""
-    return held(("codec", spec), lambda: WordCodec(spec))
+        return spelled(ids, self.labels)
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -148,10 +156,13 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     each, an empty table gives no rows.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        spec = documents.sparkSession.sparkContext.broadcast(file.read())
+        spec = file.read()
+    # Compiled once here; its tables are bounded by the vocabulary.
+    shared = documents.sparkSession.sparkContext.broadcast((spec, compiled(spec)))
+    key = ("encoder", hash(spec))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _codec(spec.value).encoder
+        encoder = held(key, lambda: TextEncoder(shared.value[0], shared.value[1].encode))
         for batch in slices(batches):
             ids = pa.array(map(encoder.ids, batch[1].to_pylist()), pa.binary())
             yield pa.record_batch([batch[0], ids], names=["doc_id", "ids"])
@@ -163,11 +174,10 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 def decoded(ids: Column, tokenizer_file: str, documents: DataFrame) -> Column:
     """The text that ids spell: their labels, joined by blanks; null for null ids."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        spec = documents.sparkSession.sparkContext.broadcast(file.read())
+        labels = documents.sparkSession.sparkContext.broadcast(arc_labels(file.read()))
 
     def decode(values: pa.Array) -> pa.Array:
-        codec = _codec(spec.value)
-        return pa.array([None if v is None else codec.decode(v) for v in values.to_pylist()], pa.string())
+        return pa.array([None if v is None else spelled(v, labels.value) for v in values.to_pylist()], pa.string())
 
     sliced = by_slices(decode)
 

@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 import regex
 
-#: Chunks and words a worker remembers (about 200 bytes each); a full memo starts afresh.
-MEMO_CHUNKS, MEMO_WORDS = 800_000, 500_000
+#: Chunks and words a worker remembers (about 500 bytes each); a full memo starts afresh.
+MEMO_CHUNKS, MEMO_WORDS = 250_000, 150_000
 #: Longer chunks and words are tokenized each time they occur.
 MEMO_LENGTH = 64
 
