@@ -27,9 +27,15 @@ MEMO_CHUNKS = 500_000
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        counts: dict[str, Counter] = defaultdict(Counter)
+        chunks: dict[str, Counter] = defaultdict(Counter)
         for lang, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            counts[lang].update(WORD.findall(text.lower()))
+            chunks[lang].update(text.lower().split())
+        # Words never cross white space, so each distinct chunk is searched once.
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for lang, times in chunks.items():
+            for chunk, n in times.items():
+                for word in (chunk,) if chunk.isalpha() and chunk.isascii() else WORD.findall(chunk):
+                    counts[lang][word] += n
         rows = [(lang, word, n) for lang, c in counts.items() for word, n in c.items() if len(word) <= 64]
         yield pa.record_batch([pa.array(c, t) for c, t in zip(
             list(zip(*rows)) or [[], [], []], [pa.string(), pa.string(), pa.int64()])], names=["lang", "word", "n"])
