@@ -24,11 +24,21 @@ def distinct_trips(raw: DataFrame) -> DataFrame:
 
     A grouped aggregation with map-side combining: repeats and copies merge
     before the shuffle, so a line repeated many times costs one row per task.
+    The table that ``write_distinct_trips`` keeps passes as it is, so reports
+    can start from it in place of the raw lines.
     """
+    if {"first_batch", "lines"} <= set(raw.columns):
+        return raw
     return raw.groupBy(*TRIP_KEY).agg(
         F.min("batch").alias("first_batch"), F.count(F.lit(1)).alias("lines"))
 
 
+def write_distinct_trips(raw: DataFrame, path: str) -> DataFrame:
+    """Write the distinct trips once to a new Parquet table and return that table."""
+    distinct_trips(raw).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Distinct trips with typed values and clean labels.
 
@@ -88,12 +98,11 @@ RAW_TEXT_COLUMNS = {"Date": "raw_date", "Passengers": "raw_passengers", "Delay":
 def quarantine_lines(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Validate every line and file it as typed trip or quarantined line.
 
-    One pass over ``raw`` writes a Parquet table at ``root`` partitioned by
-    ``status``: ``status=valid`` is the typed trips table, ``status=quarantined``
-    holds the failing lines with their errors and the raw text of the typed
-    fields, so they can be corrected and fed again. The write replaces only
-    the (status, feed, batch) partitions present in ``raw``, so re-validating
-    a batch is idempotent and a failed attempt leaves older batches intact.
+    One pass over ``raw`` writes a Parquet table at ``root`` partitioned by feed
+    and batch. Its rows of ``status`` valid are the typed trips; the quarantined
+    ones keep their errors and the raw text of the typed fields, so they can be
+    corrected and fed again. The write replaces whole batches: a corrected batch
+    leaves none of its old lines behind, and other batches stay as they were.
 
     Returns ``(lines, counts)`` read back from the table: every line with its
     errors, and per (feed, batch) the number of valid and quarantined lines.
@@ -105,9 +114,9 @@ def quarantine_lines(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     checked = typed.select(
         "feed", "batch", *RAW_COLUMNS, errors.alias("errors"), *RAW_TEXT_COLUMNS.values(),
         F.when(F.size(errors) == 0, F.lit(VALID)).otherwise(F.lit(QUARANTINED)).alias("status"))
-    (checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("status", "feed", "batch").parquet(root))
-    table = raw.sparkSession.read.parquet(root)
+    (checked.hint("rebalance", "feed", "batch").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "batch").parquet(root))
+    table = raw.sparkSession.read.schema(checked.schema).parquet(root)
     lines = table.select("feed", "batch", *RAW_COLUMNS, "errors")
     counts = table.groupBy("feed", "batch").agg(
         F.count(F.when(F.col("status") == VALID, 1)).alias("valid_lines"),

@@ -149,7 +149,8 @@ def clean_trip_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.distinct_trips(_trips(spark, folder))
+    """Write the distinct trips table, from which the trip reports can start."""
+    return trips.write_distinct_trips(_trips(spark, folder), run_folder(spark, "trips") + "/trips")
 
 
 def duplicate_file_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,16 +477,10 @@ def write_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
 # Keyed tables ----------------------------------------------------------------------
 
 def feed_month_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the monthly KPIs into a new KPI table twice; the second run replaces rows."""
-    root = run_folder(spark, "kpis")
-    raw = _trips(spark, folder)
-    reports.upsert_feed_month_kpis(spark, root, raw)
-    return reports.upsert_feed_month_kpis(spark, root, raw)
+    """Upsert the monthly KPIs into a new KPI table."""
+    return reports.upsert_feed_month_kpis(spark, run_folder(spark, "kpis"), _trips(spark, folder))
 
 
 def route_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every batch into a new route statistics table, then merge them all again."""
-    root = run_folder(spark, "route-stats")
-    raw = _trips(spark, folder)
-    enrich.merge_route_stats(spark, root, raw)
-    return enrich.merge_route_stats(spark, root, raw)
+    """Merge every batch into a new route statistics table."""
+    return enrich.merge_route_stats(spark, run_folder(spark, "route-stats"), _trips(spark, folder))
