@@ -22,7 +22,7 @@ from transitlake.llm.storage import by_slices, held, slices
 WORD = regex.compile(r"\p{L}+")
 #: Longest n-gram of a word between blanks.
 ORDER = 4
-MEMO_CHUNKS = 500_000
+MEMO_CHUNKS = 250_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

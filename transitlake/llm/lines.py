@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.storage import by_slices, settled, slices
+from transitlake.llm.storage import by_slices, release, settled, slices
 
 HASHES = "doc_id long, line binary"
 
@@ -32,6 +32,7 @@ def line_key(line: bytes, least: int) -> bytes | None:
 
 def _hash_lines(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in slices(batches):
             docs, keys = [], []
             for doc, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
@@ -118,6 +119,7 @@ def drop_repeated_lines(documents: DataFrame, least_chars: int = 40, least_docum
             [pa.binary(), pa.int64(), pa.int64()])], names=["text", "n_lines", "n_dropped"]))
 
     def run(rows: pa.Array) -> pa.Array:
+        release()
         return sliced(rows)
 
     udf = F.arrow_udf(run, "text binary, n_lines long, n_dropped long")

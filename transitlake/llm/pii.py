@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.storage import by_slices, slices
+from transitlake.llm.storage import by_slices, release, slices
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Window and step of the tagger, and the room kept around digits and at signs.
@@ -358,6 +358,7 @@ def personal_spans(text: Column, tagger: Tagger | None, documents: DataFrame) ->
     sliced = by_slices(find)
 
     def run(texts: pa.Array) -> pa.Array:
+        release()
         return sliced(texts)
 
     # Not to be run again for every use of its result.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components
-from transitlake.llm.storage import by_slices, settled
+from transitlake.llm.storage import by_slices, release, settled
 
 #: Shingle hashes that are counted at once; long texts are summed in parts.
 HASHES = 8192
@@ -55,6 +55,7 @@ def text_fingerprint(text: bytes | None, shingle: int = 3) -> int:
 def fingerprint(text: Column, shingle: int = 3) -> Column:
     """``text_fingerprint`` of a text column, as a signed 64-bit integer."""
     def run(texts: pa.Array) -> pa.Array:
+        release()
         return sliced(texts)
 
     sliced = by_slices(lambda texts: pa.array(np.array(

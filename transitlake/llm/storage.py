@@ -32,6 +32,11 @@ def held(key: tuple, make: Callable[[], object]) -> object:
     return _held[key]
 
 
+def release() -> None:
+    """Let go of what the worker kept for earlier tasks; work that keeps nothing starts with it."""
+    _held.clear()
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The same rows in batches small enough to hold a few copies of their texts."""
     for batch in batches:
