@@ -46,9 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Personal data gives way to the name of its kind."""
     docs = docs.select(*COLUMNS)
-    found = docs.withColumn("found", pii.personal_spans(F.col("text"), pii.fit_tagger(docs), docs))
-    return _with_text(found.withColumn(
-        "masked", pii.masked(F.col("text"), F.concat("found.base", "found.more"))), "masked")
+    return _with_text(docs.withColumn("masked", pii.masked_text(F.col("text"), pii.fit_tagger(docs), docs)), "masked")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -128,6 +128,8 @@ def test_tagger_finds_numbers_in_other_forms(spark):
     spans = pii.personal_spans(F.col("text"), tagger, odd)
     got = {r["doc_id"]: r["m"] for r in odd.select("doc_id", pii.masked(F.col("text"), spans["base"]).alias("m")).collect()}
     assert got == {1: None, 2: "", 3: "no signs", 4: "call <phone> or <email>"}
+    whole = odd.select("doc_id", pii.masked_text(F.col("text"), None, odd).alias("m"))
+    assert {r["doc_id"]: r["m"] for r in whole.collect()} == got
     assert pii.fit_tagger(frame.where("false")) is None
 
 

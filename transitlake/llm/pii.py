@@ -365,19 +365,40 @@ def personal_spans(text: Column, tagger: Tagger | None, documents: DataFrame) ->
     return F.arrow_udf(run, f"base {SPANS}, more {SPANS}").asNondeterministic()(text.cast("string"))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind, as in ``<email>``; overlapping spans become one."""
-    def mask(text: str | None, spans: list[dict] | None) -> str | None:
-        if not spans:
-            return text
-        parts, at = [], 0
-        for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-            if span["start"] >= at:
-                parts += [text[at:span["start"]], f"<{span['kind']}>"]
-            at = max(at, span["end"])
-        return "".join([*parts, text[at:]])
+def mask_spans(text: str | None, spans: list[dict] | None) -> str | None:
+    """One text with every span replaced by its kind, as in ``<email>``; overlapping spans become one."""
+    if not spans:
+        return text
+    parts, at = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], f"<{span['kind']}>"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
 
+def masked(text: Column, spans: Column) -> Column:
+    """``mask_spans`` of a text column and a column with its spans."""
     def run(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(mask, texts.to_pylist(), spans.to_pylist()), pa.string())
+        return pa.array(map(mask_spans, texts.to_pylist(), spans.to_pylist()), pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(text, spans)
+
+
+def masked_text(text: Column, tagger: Tagger | None, documents: DataFrame) -> Column:
+    """Whole texts with the spans of ``personal_spans`` masked, in one pass; a null text stays null."""
+    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+
+    def mask(texts: pa.Array) -> pa.Array:
+        whole = texts.to_pylist()
+        found = all_spans([t or "" for t in whole], shared.value)
+        return pa.array([mask_spans(t, [{"kind": KINDS[k], "start": a, "end": b} for side in spans for k, a, b in side])
+                         for t, spans in zip(whole, found)], pa.string())
+
+    sliced = by_slices(mask)
+
+    def run(texts: pa.Array) -> pa.Array:
+        release()
+        return sliced(texts)
+
+    return F.arrow_udf(run, "string").asNondeterministic()(text.cast("string"))
