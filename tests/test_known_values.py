@@ -127,3 +127,23 @@ def test_merging_again_changes_nothing(spark, raw, merge):
     root = run_folder(spark, "test-merged")
     once = sorted(map(str, merge(spark, root, raw).collect()))
     assert once and sorted(map(str, merge(spark, root, raw).collect())) == once
+
+
+def test_headways_of_two_days(spark):
+    clocks = [("2023-01-01", "08:10"), ("2023-01-01", "08:00"), ("2023-01-01", "08:30"), ("2023-01-01", "24:10"),
+              ("2023-01-02", "10:00"), ("2023-01-02", "10:00")]
+    rows = lines_of(spark, [["f", "b.csv", day, "Bus", "R1", at, "23:00", str(n), "A", "B", "0"]
+                            for n, (day, at) in enumerate(clocks)])
+    [row] = reports.route_headways(rows).collect()
+    assert (row["headways"], row["avg_headway"], row["max_headway"]) == (3, 10.0, 20)
+    assert row["expected_wait"] == pytest.approx(500 / 60)
+
+
+def test_cube_levels_add_up(raw):
+    rows = reports.route_delay_cube(raw).collect()
+    total = {}
+    for r in rows:
+        total[r["grouped_by"]] = total.get(r["grouped_by"], 0) + r["trips"]
+    assert len(total) == 16 and set(total.values()) == {7}
+    [route] = [r for r in rows if r["grouped_by"] == "route" and r["route"] == "route_1"]
+    assert (route["trips"], route["passengers"], route["total_delay"], route["avg_delay"]) == (4, 208, 47, 11.75)

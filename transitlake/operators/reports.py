@@ -165,6 +165,48 @@ def hourly_load_profile(raw: DataFrame) -> DataFrame:
                       .alias("peak_share"))
 
 
+def route_delay_cube(raw: DataFrame) -> DataFrame:
+    """Trips, passengers and delay over every subset of feed, mode, route and month.
+
+    ``grouped_by`` names a row's dimensions; the others are null. Trips are
+    summed to the finest level first, so that only its rows are repeated for
+    the 16 groupings.
+    """
+    levels = ["feed", "mode", "route", "month"]
+    finest = typed_trips(raw).groupBy("feed", "mode", "route", _month(F.col("Date")).alias("month")).agg(
+        _count().alias("trips"), F.sum("Passengers").alias("passengers"),
+        F.sum("Delay").alias("total_delay"), F.count("Delay").alias("_known"))
+    cube = finest.cube(*levels).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels]).alias("grouped_by"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("trips", "passengers", "total_delay", "_known")])
+    return cube.select("grouped_by", *levels, "trips", "passengers", "total_delay",
+                       F.when(F.col("_known") > 0, F.col("total_delay") / F.col("_known")).alias("avg_delay"))
+
+
+def route_headways(raw: DataFrame) -> DataFrame:
+    """Per (feed, route): gaps in minutes between a day's consecutive departures.
+
+    ``expected_wait`` is the mean wait of passengers who turn up at random.
+    Departures are counted per minute first, so a window holds at most the
+    minutes of one day; those in the same minute are 0 apart.
+    """
+    trips = clock.with_clock(typed_trips(raw), "DepartureTime", "_d").where(
+        F.col("route").isNotNull() & F.col("Date").isNotNull()
+        & clock.departure_hour(F.col("_dh"), F.col("_dm")).isNotNull())
+    minutes = trips.groupBy("feed", "route", "Date", (60 * F.col("_dh") + F.col("_dm")).cast("int").alias("minute")).agg(
+        _count().alias("n"))
+    day = Window.partitionBy("feed", "route", "Date").orderBy("minute")
+    gaps = minutes.withColumn("gap", F.col("minute") - F.lag("minute").over(day))
+    # The first departure of a day has none before it.
+    agg = gaps.groupBy("feed", "route").agg(
+        F.sum(F.col("n") - F.when(F.col("gap").isNull(), 1).otherwise(0)).alias("headways"),
+        F.coalesce(F.sum("gap"), F.lit(0)).alias("_sum"), F.coalesce(F.max("gap"), F.lit(0)).alias("max_headway"),
+        F.sum(F.col("gap").cast("long") * F.col("gap")).alias("_squares"))
+    return agg.where("headways > 0").select(
+        "feed", "route", "headways", (F.col("_sum") / F.col("headways")).alias("avg_headway"), "max_headway",
+        F.when(F.col("_sum") > 0, F.col("_squares") / (2 * F.col("_sum"))).alias("expected_wait"))
+
+
 def delay_value_counts(raw: DataFrame, key: str) -> DataFrame:
     """Trips per (feed, key, Delay) over trips with non-null key and Delay."""
     trips = typed_trips(raw).where(F.col(key).isNotNull() & F.col("Delay").isNotNull())

@@ -8,7 +8,7 @@ count trips, the enrichment itself counts lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import clock
@@ -237,6 +237,29 @@ def late_trip_rows(raw: DataFrame, periods: DataFrame) -> DataFrame:
                     days.cast("int").alias("days")))
 
 
+def late_batch_report(raw: DataFrame, periods: DataFrame) -> DataFrame:
+    """Batches with lines dated outside their period: how many, on which side and how far.
+
+    Lines are counted per date before they meet the periods. Batches without a
+    period are left out; ``late_batches`` is the feed's number of listed batches.
+    """
+    per_day = cast_trips(raw).groupBy("feed", "batch", "Date").agg(F.count(F.lit(1)).alias("n"))
+    known = periods.select("feed", "batch", "start_date", "end_date").distinct()
+    before = F.col("Date") < F.col("start_date")
+    after = ~before & (F.col("Date") >= F.col("end_date"))
+
+    def lines(side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0))
+
+    outside = F.when(before | after, F.col("Date"))
+    found = per_day.join(known, ["feed", "batch"]).groupBy("feed", "batch").agg(
+        F.sum("n").alias("lines"), lines(before | after).alias("outside_lines"),
+        lines(before).alias("before_lines"), lines(after).alias("after_lines"),
+        F.min(outside).alias("first_date"), F.max(outside).alias("last_date"))
+    return found.where("outside_lines > 0").withColumn(
+        "late_batches", F.count(F.lit(1)).over(Window.partitionBy("feed")))
+
+
 def period_coverage(raw: DataFrame, periods: DataFrame) -> DataFrame:
     """Per non-empty batch period: days, days with trips, missing days, lines in and out."""
     per_day = (cast_trips(raw).groupBy("feed", "batch", "Date")

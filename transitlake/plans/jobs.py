@@ -182,6 +182,10 @@ def period_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return trips.period_coverage(_trips(spark, folder), _periods(spark, folder))
 
 
+def late_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.late_batch_report(_trips(spark, folder), _periods(spark, folder))
+
+
 def night_departures(spark: SparkSession, folder: str) -> DataFrame:
     return trips.night_departures(_trips(spark, folder))
 
@@ -244,6 +248,14 @@ def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_load_profile(_trips(spark, folder))
 
 
+def route_delay_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.route_delay_cube(_trips(spark, folder))
+
+
+def route_headways(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.route_headways(_trips(spark, folder))
+
+
 def exact_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exact_delay_percentiles(_trips(spark, folder))
 

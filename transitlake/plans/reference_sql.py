@@ -44,6 +44,7 @@ REFERENCE_SQL = {
     "header_check": "operators",
     "hourly_load_profile": "operators",
     "journey_time_histogram": "operators",
+    "late_batch_report": "operators",
     "late_trip_rows": "operators",
     "mode_share_monthly": "operators",
     "monthly_route_trend": "operators",
@@ -67,6 +68,8 @@ REFERENCE_SQL = {
     "route_average_delay": "operators",
     "route_average_passengers": "operators",
     "route_batch_stats": "operators",
+    "route_delay_cube": "operators",
+    "route_headways": "operators",
     "route_stats_all_batches": "operators",
     "route_stats_merge": "operators",
     "route_total_delay": "operators",
