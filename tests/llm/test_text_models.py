@@ -88,6 +88,26 @@ def test_quality_keeps_good_and_drops_bad(spark):
     assert unlabelled == 6000
 
 
+def test_strata_share_the_error_and_use_all_labels(spark):
+    rng = random.Random(12)
+    rows, labels = [], []
+    for i in range(4 * 600):
+        good = i % 600 < 480
+        words = ["".join(rng.choice("abcdefgh") for _ in range(5)) + ("" if good else "%%%") for _ in range(60)]
+        rows.append((i, " ".join(words), f"l{i // 600}"))
+        labels.append((i, int(good)))
+    rows += [(9000 + i, rows[i][1], "rare") for i in (0, 599)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.judge_quality(frame, spark.createDataFrame(labels + [(9000, 1)], "doc_id long, quality int"))
+    got = {r["doc_id"]: r["kept"] for r in judged.collect()}
+    for n in range(4):
+        part = labels[600 * n:600 * n + 600]
+        assert np.mean([got[i] for i, q in part if q]) >= 0.99 and np.mean([got[i] for i, q in part if not q]) < 0.05
+    assert got[9000] and got[9599]  # too few labels to prove a cutoff
+    assert quality.proving_strata({"a": 437, "b": 900, "c": 5}, 0.01, 0.05) == ["b", "a"]
+    assert quality.proving_strata({"a": 298}, 0.01, 0.05) == []
+
+
 def reference_spans(text):
     """The patterns as plain regular expressions, with their checks."""
     kinds = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -3,9 +3,10 @@
 Plain text counts catch the clear cases. For the rest, a small classifier on
 the same counts scores every document, and labelled documents that it never
 saw choose one cutoff per stratum: the highest score below which exact
-binomial bounds still prove that few good documents fall. The error level is
-shared over all cutoffs and strata tried, so the guarantee holds for all
-strata at once.
+binomial bounds still prove that few good documents fall. A stratum's
+classifier learns from the other strata, so all of its own labels are left to
+prove its cutoff. Cutoffs are tried in a fixed order up to the first failure,
+so only the strata share the error level; the guarantee holds for all at once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_capitals"]
 #: Score steps between which cutoffs are tried; none lies above even odds.
 STEPS = 200
+#: Strata are dealt into so many groups at most; each group has a classifier of its own.
+GROUPS = 8
 
 _space = bytes(range(9, 14)) + b" "
 _marks = bytes(c for c in range(33, 127) if not chr(c).isalnum())
@@ -123,15 +126,39 @@ def certified_cutoff(good: dict[int, int], risk: float, error: float) -> int:
     return best
 
 
+def proving_strata(good: dict[str, int], risk: float, error: float) -> list[str]:
+    """The strata with enough good holdout documents to prove a cutoff when they share ``error``.
+
+    Only numbers of documents decide, never scores, so the others take no part of the error.
+    """
+    chosen: list[str] = []
+    for stratum in sorted(good, key=lambda s: (-good[s], s)):
+        if (1 - risk) ** good[stratum] > error / (len(chosen) + 1):
+            break
+        chosen.append(stratum)
+    return chosen
+
+
+def dealt_strata(sizes: dict[str, int]) -> list[list[str]]:
+    """Strata in at most ``GROUPS`` groups, each next largest one in the smallest group."""
+    groups: list[list[str]] = [[] for _ in range(min(GROUPS, len(sizes)))]
+    for stratum in sorted(sizes, key=lambda s: (-sizes[s], s)):
+        min(groups, key=lambda g: sum(sizes[s] for s in g)).append(stratum)
+    return groups
+
+
 def judge_quality(documents: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05,
                   fit_rows: int = 20_000) -> DataFrame:
     """Text counts and the verdict of every document.
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang`` (the stratum; null is
     one of its own), ``labels`` needs ``doc_id`` and ``quality`` (0 or 1; rows
-    with a null count for nothing). Half of the labelled documents, chosen by
-    a hash of the id and at most ``fit_rows`` of them, fit the classifier; the
-    other half choose the cutoffs.
+    one of its own), ``labels`` needs ``doc_id`` and ``quality`` (0 or 1; rows
+    with a null count for nothing). Each group of strata is scored by a
+    classifier fitted on the labelled documents of all other groups, about
+    ``fit_rows`` of each at most, chosen by a hash of the id; its own choose the
+    cutoffs. A group with over two thirds of the labels, or without both classes
+    elsewhere, gives half of its own to the classifier and keeps the other half.
 
     Returns ``doc_id``, ``COUNTS``, ``stratum``, ``score``, ``base_failed``
     (under 50 words, or over half of the words in repeated windows) and
@@ -144,20 +171,40 @@ def judge_quality(documents: DataFrame, labels: DataFrame, risk: float = 0.01, e
         100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     known = rows.where("not base_failed").join(
         labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("y")), "doc_id")
-    side = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2))
-    sample = known.where(side == 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select(
-        F.array(*_features()).alias("x"), "y").toPandas()
+    known = settled(known.withColumn("side", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2))), "labelled-counts")
+    sizes = {r["stratum"]: r["count"] for r in known.groupBy("stratum").count().collect()}
+    groups = dealt_strata(sizes)
+    totals = [sum(sizes[s] for s in g) for g in groups]
+
+    def by_group(values: list[Column], other: Column) -> Column:
+        for strata, value in zip(groups, values):
+            other = F.when(F.col("stratum").isin(strata), value).otherwise(other)
+        return other
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = known.where(place < by_group([F.lit(fit_rows / n) for n in totals], F.lit(0.0))).select(
+        by_group([F.lit(n) for n in range(len(groups))], F.lit(-1)).alias("group"), "side", "y",
+        F.array(*_features()).alias("x")).orderBy(F.xxhash64("doc_id"), "doc_id", "y").toPandas()
     if sample["y"].nunique() < 2:
         return rows.withColumn("score", F.lit(1.0)).withColumn("kept", ~F.col("base_failed"))
-    model = fit_logistic(np.array(sample["x"].tolist()), sample["y"].to_numpy(float))
-    step = F.floor(_score(model) * STEPS).cast("int")
-    held = known.where((side == 1) & (F.col("y") == 1)).groupBy("stratum", step.alias("step")).count().collect()
+    x, y = np.array(sample["x"].tolist()), sample["y"].to_numpy(float)
+    scores, held_out = [], []
+    for n, total in enumerate(totals):
+        fit = (sample["group"] != n).to_numpy()
+        halved = total > 2 * (sum(totals) - total) or len(set(y[fit])) < 2
+        if halved:
+            fit = (sample["side"] == 0).to_numpy()
+        scores.append(_score(fit_logistic(x[fit], y[fit])) if len(set(y[fit])) == 2 else F.lit(1.0))
+        held_out.append(F.col("side") == 1 if halved else F.lit(True))
+    score = by_group(scores, _score(fit_logistic(x, y)))
+    held = known.where((F.col("y") == 1) & by_group(held_out, F.lit(False))).groupBy(
+        "stratum", F.floor(score * STEPS).cast("int").alias("step")).count().collect()
     strata: dict[str, dict[int, int]] = {}
     for stratum, at, count in held:
         strata.setdefault(stratum, {})[at] = count
-    shared = error / max(1, len(strata) * (STEPS // 2))
-    cutoffs = {s: certified_cutoff(good, risk, shared) / STEPS for s, good in strata.items()}
+    proving = proving_strata({s: sum(good.values()) for s, good in strata.items()}, risk, error)
+    cutoffs = {s: certified_cutoff(strata[s], risk, error / len(proving)) / STEPS for s in proving}
     pairs = [F.lit(v) for item in cutoffs.items() for v in item]
     cutoff = F.coalesce(F.create_map(*pairs)[F.col("stratum")], F.lit(0.0)) if pairs else F.lit(0.0)
-    rows = rows.withColumn("score", _score(model))
+    rows = rows.withColumn("score", score)
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= cutoff))
