@@ -153,6 +153,17 @@ def test_tagger_finds_numbers_in_other_forms(spark):
     assert pii.fit_tagger(frame.where("false")) is None
 
 
+def test_tagger_learns_from_the_whole_table(spark):
+    # Addresses and numbers are made up for the test; the only cards come after many years and repeated addresses.
+    years = [f"in the year {i} it rained" for i in range(5000)] + ["write to ann@mail.example.com today"] * 3000
+    cards = [f"pay with {n} today please" for n in range(4111111111110000, 4111111111114000) if pii.valid(2, str(n))]
+    frame = spark.createDataFrame([(t,) for t in years + cards], "text string").coalesce(1)
+    tagger = pii.fit_tagger(frame)
+    dotted = ["pay with " + ".".join(re.findall("....", re.findall("[0-9]+", t)[0])) + " today please" for t in cards[::20]]
+    found = [more for _, more in pii.all_spans(dotted, tagger)]
+    assert sum(any(kind == 2 for kind, _, _ in spans) for spans in found) > len(dotted) / 2
+
+
 def test_windows_cover_a_long_stretch():
     rows, starts = pii.windows(np.arange(150) % 12)
     assert rows.shape == (len(starts), pii.WINDOW) and starts[-1] + pii.WINDOW >= 150

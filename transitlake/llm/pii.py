@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.storage import by_slices, release, slices
+from transitlake.llm.storage import by_slices, release, settled, slices
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Window and step of the tagger, and the room kept around digits and at signs.
@@ -291,32 +292,57 @@ def regrouped(text: str, spans: list[Span], rng: random.Random) -> tuple[str, li
     return "".join([*parts, text[at:]]), moved
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of texts, with the patterns' spans as labels."""
-    for batch in slices(batches):
-        texts, labels = [], []
-        for text in batch[0].to_pylist():
-            spans = shaped_spans(text)
-            for a, b in stretches(text):
-                if b - a <= WINDOW:
-                    texts.append(text[a:b])
-                    mine = [s for s in spans if a <= s[1] and s[2] <= b and (s[0] < 2 or valid(3, text[s[1]:s[2]])
-                                                                           or 13 <= len(_digits(text[s[1]:s[2]])) <= 19)]
-                    labels.append([n - a * (i > 0) for s in mine for i, n in enumerate(s)])
-        yield pa.record_batch([pa.array(texts, pa.string()), pa.array(labels, pa.list_(pa.int32()))],
-                              names=["text", "spans"])
-
-
-def fit_tagger(documents: DataFrame, texts: int = 4000, examples: int = 1500) -> Tagger | None:
-    """Train a tagger on stretches of at most ``texts`` documents that hold a digit or at sign.
-
-    The patterns label the stretches. Each also serves in a rewritten form
-    (other separators, no leading plus), so that the tagger learns numbers
-    that the patterns do not know. None without a labelled span.
+def _examples(most: int):
+    """Stretches of texts with the patterns' spans as labels: of each kind, and of those without, ``most`` a task.
+
+    The smallest hashes of distinct stretches are chosen, so neither order nor repetition of the texts matters.
+    """
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        chosen: list[dict[str, tuple[int, list[int]]]] = [{} for _ in range(len(KINDS) + 1)]
+
+        def smallest(kind: int) -> None:
+            order = sorted(chosen[kind].items(), key=lambda e: (e[1][0], e[0]))
+            chosen[kind] = dict(order[:most])
+
+        for batch in slices(batches):
+            for text in batch[0].to_pylist():
+                spans = shaped_spans(text)
+                for a, b in stretches(text):
+                    if b - a > WINDOW:
+                        continue
+                    mine = [s for s in spans if a <= s[1] and s[2] <= b and (
+                        s[0] < 2 or valid(3, text[s[1]:s[2]]) or 13 <= len(_digits(text[s[1]:s[2]])) <= 19)]
+                    part = text[a:b]
+                    entry = zlib.crc32(part.encode()), [n - a * (i > 0) for s in mine for i, n in enumerate(s)]
+                    for kind in {s[0] for s in mine} or {len(KINDS)}:
+                        chosen[kind][part] = entry
+                        if len(chosen[kind]) >= 4 * most:
+                            smallest(kind)
+        for kind in range(len(chosen)):
+            smallest(kind)
+            texts, entries = list(chosen[kind]), list(chosen[kind].values())
+            yield pa.record_batch([
+                pa.array([kind] * len(texts), pa.int32()), pa.array([e[0] for e in entries], pa.int64()),
+                pa.array(texts, pa.string()), pa.array([e[1] for e in entries], pa.list_(pa.int32()))],
+                names=["kind", "place", "text", "spans"])
+    return examples
+
+
+def fit_tagger(documents: DataFrame, examples: int = 500) -> Tagger | None:
+    """Train a tagger on stretches around digits and at signs from the whole table.
+
+    The patterns label the stretches. Up to ``examples`` distinct ones of each
+    kind, and as many without personal data, are chosen by a hash. Each also
+    serves in a rewritten form (other separators, no leading plus), so that the
+    tagger learns numbers that the patterns do not know. None without a
+    labelled span.
     """
-    some = documents.select(F.col("text").cast("string")).where(F.col("text").rlike("[0-9@]")).limit(texts)
-    rows = some.mapInArrow(_examples, "text string, spans array<int>").orderBy(
-        F.size("spans") == 0, F.xxhash64("text"), "text").limit(examples).collect()
+    some = documents.select(F.col("text").cast("string")).where(F.col("text").rlike("[0-9@]"))
+    found = settled(some.mapInArrow(_examples(examples), "kind int, place long, text string, spans array<int>"), "stretches")
+    found = found.groupBy("kind", "place", "text").agg(F.min("spans").alias("spans"))
+    rows = {r["text"]: r["spans"] for kind in range(len(KINDS) + 1) for r in found.where(F.col("kind") == kind).orderBy(
+        "place", "text").limit(examples).collect()}.items()
     rng, x, y = random.Random(3), [], []
     for text, flat in rows:
         spans = [tuple(flat[i:i + 3]) for i in range(0, len(flat), 3)]
