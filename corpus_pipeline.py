@@ -38,9 +38,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group stays, the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, radius=3)
-    return docs.select(*COLUMNS).join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each near-duplicate group stays: one with the smallest id, or without an id if none has one.
+
+    Rows count one by one, so of rows that share an id and a group only one stays.
+    """
+    docs = settled(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    groups = simhash.near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), shingle=3, radius=3)
+    first = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return docs.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from transitlake.llm.components import connected_components
 from transitlake.llm.lines import LineRuns, drop_repeated_lines
 from transitlake.llm.simhash import ShardTrees, near_duplicate_groups, near_fingerprints, text_fingerprint
@@ -133,3 +134,13 @@ def test_vectors_against_all_pairs(spark):
     assert 0.9 * links <= found <= links and links > 200
     assert all(got[i][0] <= linked[i].sum() for i in range(len(vectors)))
     assert near_vectors(frame.where("false")).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(13)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4))
+    rows = [(None, a), (7, b), (7, b), (None, b), (9, b), (None, c), (None, c), (7, d)]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted([(None, a), (7, b), (None, c), (7, d)], key=str)
