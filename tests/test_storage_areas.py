@@ -4,6 +4,7 @@ from transitlake.functions.casting import RAW_COLUMNS
 from transitlake.operators import lifecycle
 from transitlake.session import run_folder
 from transitlake.sources import areas
+from transitlake.streaming import trip_streams
 
 HEADER = ",".join(RAW_COLUMNS)
 LINE = "2023-01-02,Bus,Route_1,08:00,08:30,77,Station_1,Station_2,3"
@@ -39,3 +40,23 @@ def test_written_batches_come_back_unchanged(spark):
     frame = spark.createDataFrame(rows, "feed string, batch string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
     back = lifecycle.write_raw_batches(spark, frame, run_folder(spark, "test-area") + "/raw")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_line_breaks_in_values_come_back(spark, tmp_path):
+    rows = [("f", "b.csv", "2023-01-01", "Bus", "a\nb", "x\r\ny", "", "1", 'S "1"\n', "S", "0"), ("f", "b.csv", *LINE.split(","))]
+    frame = spark.createDataFrame(rows, "feed string, batch string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    back = lifecycle.write_raw_batches(spark, frame, run_folder(spark, "test-area") + "/raw").collect()
+    want = [tuple(v or None for v in r) for r in rows]
+    assert sorted((tuple(v or None for v in r) for r in back), key=str) == sorted(want, key=str)
+    (tmp_path / "f").mkdir()
+    (tmp_path / "f" / "b.csv").write_text(f'{HEADER}\n{LINE.replace("Route_1", chr(34) + "a" + chr(10) + "b" + chr(34))}\n')
+    listed = areas.batch_files(spark, str(tmp_path))
+    assert [r["Route"] for r in lifecycle.read_listed(spark, str(tmp_path), listed, multiline=True).collect()] == ["a\nb"]
+
+
+def test_streamed_batch_with_a_plus_sign_is_enriched(spark, tmp_path):
+    (tmp_path / "raw" / "f").mkdir(parents=True)
+    (tmp_path / "raw" / "f" / "data+1 2.csv").write_text(f"{HEADER}\n{LINE}\n")
+    done = str(tmp_path / "processed")
+    trip_streams.enrich_stream(spark, str(tmp_path / "raw"), done, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [(r["feed"], r["batch"]) for r in areas.batch_files(spark, done).collect()] == [("f", "data+1 2.csv")]

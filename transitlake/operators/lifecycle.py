@@ -15,6 +15,8 @@ and the storage's own lifecycle rules reclaim the space.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
@@ -23,8 +25,8 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from transitlake.functions.labels import archived_batch
 from transitlake.operators import zones
 from transitlake.operators.enrich import PROCESSED_COLUMNS, enrich_trips
-from transitlake.sources.areas import (RAW_TEXT_SCHEMA, batch_files, list_area, read_by_header,
-                                       with_partition_columns, write_batches)
+from transitlake.sources.areas import (RAW_TEXT_SCHEMA, batch_files, list_area, partitioned,
+                                       read_by_header, with_partition_columns, write_batches)
 
 _TYPES = {
     "Date": DateType(), "Passengers": IntegerType(), "Delay": IntegerType(),
@@ -40,27 +42,32 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_listed(spark: SparkSession, root: str, batches: DataFrame,
-                schema: StructType = RAW_TEXT_SCHEMA) -> DataFrame:
+                schema: StructType = RAW_TEXT_SCHEMA, multiline: bool = False) -> DataFrame:
     """Lines of the listed (feed, batch) pairs that an area holds, columns found by header name.
 
-    Only file paths reach the driver, as Spark's own file index holds them.
+    Files in partition folders, as ``write_batches`` makes them, may hold line
+    breaks in quoted values. Plain files may with ``multiline``; without it, a
+    quote left open in a delivered file spoils only its own line. Only file
+    paths reach the driver, as Spark's own file index holds them.
     """
     wanted = batches.select("feed", "batch").distinct()
     files = batch_files(spark, root).where("length > 0").join(wanted, ["feed", "batch"], "left_semi")
-    paths = [row["path"] for row in files.select("path").toLocalIterator()]
-    if not paths:
-        return _empty(spark, schema)
-    return read_by_header(spark, paths, schema)
+    whole, by_line = [], []
+    for row in files.select("path", (F.lit(multiline) | partitioned(F.col("path"))).alias("whole")).toLocalIterator():
+        (whole if row["whole"] else by_line).append(row["path"])
+    parts = [read_by_header(spark, paths, schema, multiline=paths is whole) for paths in (whole, by_line) if paths]
+    return reduce(DataFrame.unionByName, parts) if parts else _empty(spark, schema)
 
 
 def enrich_batches(spark: SparkSession, raw_root: str, processed_root: str,
-                   batches: DataFrame) -> DataFrame:
+                   batches: DataFrame, multiline: bool = False) -> DataFrame:
     """Enrich the given raw batches and replace exactly their processed files.
 
     Returns the processed rows of those batches as read back from storage.
     Statistics are computed per (feed, batch, Route) over the whole batch.
+    ``multiline`` is that of ``read_listed``, here and in the jobs below.
     """
-    raw = read_listed(spark, raw_root, batches)
+    raw = read_listed(spark, raw_root, batches, multiline=multiline)
     enriched = enrich_trips(raw)
     done = batches.select("feed", "batch").distinct()
     write_batches(enriched, processed_root, PROCESSED_COLUMNS)
@@ -68,7 +75,7 @@ def enrich_batches(spark: SparkSession, raw_root: str, processed_root: str,
 
 
 def process_pending(spark: SparkSession, raw_root: str, processed_root: str,
-                    listing: DataFrame | None = None) -> DataFrame:
+                    listing: DataFrame | None = None, multiline: bool = False) -> DataFrame:
     """Enrich every raw batch without a processed file of the same name.
 
     ``listing`` is an area listing holding the raw and processed areas; by
@@ -82,17 +89,17 @@ def process_pending(spark: SparkSession, raw_root: str, processed_root: str,
     pending = zones.pending_batches(listing)
     if pending.isEmpty():
         return _empty(spark, PROCESSED_SCHEMA)
-    return enrich_batches(spark, raw_root, processed_root, pending)
+    return enrich_batches(spark, raw_root, processed_root, pending, multiline)
 
 
 def reprocess_batches(spark: SparkSession, raw_root: str, processed_root: str,
-                      batches: DataFrame) -> DataFrame:
+                      batches: DataFrame, multiline: bool = False) -> DataFrame:
     """Re-enrich the chosen (feed, batch) pairs, replacing only their output."""
-    return enrich_batches(spark, raw_root, processed_root, batches)
+    return enrich_batches(spark, raw_root, processed_root, batches, multiline)
 
 
 def rebuild_processed(spark: SparkSession, raw_root: str, raw_archive_root: str,
-                      processed_root: str, listing: DataFrame) -> DataFrame:
+                      processed_root: str, listing: DataFrame, multiline: bool = False) -> DataFrame:
     """Rebuild the processed output of every raw batch kept, live or archived.
 
     Archived raw files are read from their archive directories and carry
@@ -102,8 +109,8 @@ def rebuild_processed(spark: SparkSession, raw_root: str, raw_archive_root: str,
     live = zones.manifest(listing, zones.RAW)
     archived = listing.where(F.col("area") == zones.RAW_ARCHIVE).select(
         "feed", F.col("name").alias("batch"))
-    lines = read_listed(spark, raw_root, live)
-    old = read_listed(spark, raw_archive_root, archived).withColumn(
+    lines = read_listed(spark, raw_root, live, multiline=multiline)
+    old = read_listed(spark, raw_archive_root, archived, multiline=multiline).withColumn(
         "batch", archived_batch(F.col("batch")))
     # A batch both live and archived holds the same lines twice; keep the live copy.
     old = old.join(live, ["feed", "batch"], "left_anti")
@@ -122,7 +129,7 @@ def write_raw_batches(spark: SparkSession, lines: DataFrame, raw_root: str) -> D
 
 
 def ingest_raw_trips(spark: SparkSession, raw_root: str,
-                     listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+                     listing: DataFrame, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
     """Lines of the raw files whose header is the nine expected names, and the rejects.
 
     Returns ``(lines, rejected)``; rejected files (feed, name, reason) are
@@ -131,12 +138,12 @@ def ingest_raw_trips(spark: SparkSession, raw_root: str,
     checked = zones.header_check(listing)
     accepted = checked.where(F.col("ok")).select("feed", F.col("name").alias("batch"))
     rejected = checked.where(~F.col("ok")).select("feed", "name", "reason")
-    return read_listed(spark, raw_root, accepted), rejected
+    return read_listed(spark, raw_root, accepted, multiline=multiline), rejected
 
 
 def apply_archive(spark: SparkSession, plan: DataFrame, live_root: str, archive_root: str,
                   listing: DataFrame, area: str,
-                  schema: StructType = RAW_TEXT_SCHEMA) -> DataFrame:
+                  schema: StructType = RAW_TEXT_SCHEMA, multiline: bool = False) -> DataFrame:
     """Copy the planned files to the archive area and return the new listing.
 
     ``plan`` has (feed, name, archive_name). The copy is written under the
@@ -146,7 +153,7 @@ def apply_archive(spark: SparkSession, plan: DataFrame, live_root: str, archive_
     with the same plan rewrites the same archive files.
     """
     chosen = plan.select("feed", F.col("name").alias("batch"), "archive_name")
-    source = read_listed(spark, live_root, chosen, schema)
+    source = read_listed(spark, live_root, chosen, schema, multiline)
     copied = (source.join(chosen, ["feed", "batch"])
               .withColumn("batch", F.col("archive_name")).drop("archive_name"))
     write_batches(copied, archive_root, list(schema.fieldNames()))

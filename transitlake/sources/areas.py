@@ -63,14 +63,20 @@ def write_batches(df: DataFrame, root: str, columns: list[str] | None = None,
         writer.format(fmt).save(root)
 
 
+_PARTITION = r"/feed=([^/]*)/batch=([^/]*)/[^/]*$"
+
+
+def partitioned(path: Column) -> Column:
+    """Whether a file lies in partition folders, as ``write_batches`` makes them."""
+    return path.rlike(_PARTITION)
+
+
 def named(path: Column) -> list[Column]:
     """``feed`` and ``batch`` of a file: from its partition folders, else its folder and name."""
-    partition = r"/feed=([^/]*)/batch=([^/]*)/[^/]*$"
-
     def text(group: int) -> Column:
         # Spark writes special characters of partition names as %XX.
-        escaped = F.regexp_replace(F.regexp_extract(path, partition, group), r"\+", "%2B")
-        return F.when(path.rlike(partition), F.url_decode(escaped)).otherwise(
+        escaped = F.regexp_replace(F.regexp_extract(path, _PARTITION, group), r"\+", "%2B")
+        return F.when(partitioned(path), F.url_decode(escaped)).otherwise(
             F.regexp_extract(path, r"([^/]*)/([^/]*)$", group))
 
     return [text(1).alias("feed"), text(2).alias("batch")]

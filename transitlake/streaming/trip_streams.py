@@ -149,7 +149,7 @@ def daily_delay_windows(lines: DataFrame, sink: str, checkpoint: str,
 
 def enrich_stream(spark: SparkSession, raw_root: str, processed_root: str,
                   checkpoint: str, max_files: int | None = None,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, multiline: bool = False) -> StreamingQuery:
     """Enrich raw batch files of ``raw_root`` as they land, in landing order.
 
     The stream only tells which batches received new files. Each micro-batch
@@ -158,18 +158,19 @@ def enrich_stream(spark: SparkSession, raw_root: str, processed_root: str,
     rewrites exactly those batches in the processed area (dynamic partition
     overwrite). Rewriting a whole batch is idempotent, so a micro-batch run
     again after a restart leaves the same files; the checkpoint records which
-    files were seen, so they are not processed again.
+    files were seen, so they are not processed again. ``multiline`` is that of
+    ``read_listed``.
     """
     arrivals = spark.readStream.option("recursiveFileLookup", "true").option("latestFirst", "false")
     if max_files is not None:
         arrivals = arrivals.option("maxFilesPerTrigger", str(max_files))
-    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\\+", "%2B"))
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
     touched_lines = arrivals.text(raw_root).select(*named(path))
 
     def rewrite(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
         touched = batch.select("feed", "batch").distinct()
-        whole = read_listed(session, raw_root, touched)
+        whole = read_listed(session, raw_root, touched, multiline=multiline)
         write_batches(enrich_trips(whole), processed_root, PROCESSED_COLUMNS)
 
     writer = (touched_lines.writeStream.foreachBatch(rewrite)
