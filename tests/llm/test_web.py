@@ -28,6 +28,21 @@ def test_rules_and_aliases(spark):
     assert urls.judge_urls(none, urls.page_links(none), RULES).collect() == []
 
 
+def test_relative_targets_start_from_their_page(spark):
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    page = "https://a.com/en/x/1?q=2#f"
+    cases = [(page, link, "/de/x", "https://a.com/de/x"), (page, link, "//b.com/x", "https://b.com/x"),
+             (page, refresh, "/de/x", "https://a.com/de/x"), (page, link, "2?r=/../", "https://a.com/en/x/2?r=/../"),
+             (page, link, "../y/./3", "https://a.com/en/y/3"), (page, link, "../../../..", "https://a.com/"),
+             (page, link, "?q=3", "https://a.com/en/x/1?q=3"), (page, link, "http://c.com/", "http://c.com/"),
+             ("http://a.com", link, "de", "http://a.com/de"), (page, '<base href="/fr/">' + link, "z", "https://a.com/fr/z")]
+    pages = spark.createDataFrame([(i, u, tag.format(t)) for i, (u, tag, t, _) in enumerate(cases)], "page_id long, url string, html string")
+    got = [(r["url"], r["target"]) for r in urls.page_links(pages).collect()]
+    assert sorted(got) == sorted((u, want) for u, _, _, want in cases)
+    judged = urls.judge_urls(pages.where("page_id = 0"), urls.page_links(pages.where("page_id = 0")), [("block", "a.com", "/de/")])
+    assert judged.first()["verdict"] == "block"
+
+
 def test_archives_round_trip(spark):
     long = "é<p>\r\n\r\nWARC/1.1\r\n" * 9000
     pages = [(4, "http://a/ b", "same"), (2, "http://b\n/", "same"), (9, None, None), (1, "u", long), (3, "u", long), (5, "u", ""),

@@ -44,19 +44,44 @@ def address(url: Column) -> Column:
     return F.concat(url_host(url), url_path(url), query)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.array_append(done, step)))
+    return F.concat(F.array_join(taken, "/"), F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise(""))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """A link target as an absolute URL, as seen from the page ``base``."""
+    root = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(base), r"(?s)^/(.*/)?", 1))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, "^([^:/?#]+:)//", 1), target))
+            .when(F.startswith(target, F.lit("#")), base)
+            .when(F.startswith(target, F.lit("?")), F.concat(root, url_path(base), target))
+            .when(F.startswith(target, F.lit("/")), F.concat(root, _without_dots(path), rest))
+            .otherwise(F.concat(root, _without_dots(F.concat(folder, path)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical-link edges that pages declare: columns ``url`` and ``target``.
 
     Reads ``<link rel=canonical href=...>`` and ``<meta http-equiv=refresh
-    content="...url=...">``; only absolute targets count.
+    content="...url=...">``. Relative targets start from the page's ``<base
+    href=...>`` or else from its own URL.
     """
-    declared = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select("url", F.explode(
+    declared = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select("url", F.regexp_extract(
+        "html", r"(?is)<base\s[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1).alias("base"), F.explode(
         F.expr(r"""regexp_extract_all(html, '(?is)<(?:link|meta)\\s[^>]*>', 0)""")).alias("tag"))
     canonical = F.when(F.col("tag").rlike(r"(?is)^<link.*\brel\s*=\s*[\"']?canonical\b"), F.regexp_extract(
         "tag", r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     refresh = F.when(F.col("tag").rlike(r"(?is)^<meta.*\bhttp-equiv\s*=\s*[\"']?refresh\b"), F.regexp_extract(
         "tag", r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    return declared.select("url", F.coalesce(canonical, refresh).alias("target")).where("instr(target, '://') > 0")
+    found = declared.select("url", "base", F.coalesce(canonical, refresh).alias("target")).where("target != ''")
+    base = F.when(F.col("base") != "", resolved(F.col("base"), F.col("url"))).otherwise(F.col("url"))
+    return found.select("url", resolved(F.col("target"), base).alias("target")).where("instr(target, '://') > 0")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], default: str = "allow") -> DataFrame:
