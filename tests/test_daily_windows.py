@@ -1,9 +1,13 @@
 """Streamed daily windows on hand-built lines, in time zones on both sides of UTC."""
 
+import os
+from datetime import datetime, timezone
+
 import pytest
 
 from transitlake.session import run_folder
-from transitlake.streaming.trip_streams import daily_delay_windows
+from transitlake.sources.areas import RAW_TEXT_SCHEMA, with_partition_columns
+from transitlake.streaming.trip_streams import daily_delay_windows, line_stream
 
 SCHEMA = ("feed string, batch string, Date string, TransportType string, Route string, DepartureTime string, "
           "ArrivalTime string, Passengers string, DepartureStation string, ArrivalStation string, Delay string")
@@ -25,3 +29,21 @@ def test_days_and_watermark(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {("2023-01-02", 2, 10), ("2023-01-03", 1, 5), ("2023-01-30", 1, 5)}
+
+
+def test_days_after_landing_and_columns_in_another_order(spark, tmp_path):
+    # The second line's year is a made-up typing error: past by now, but after its file landed.
+    header = "Date,TransportType,Route,DepartureTime,ArrivalTime,Delay,DepartureStation,ArrivalStation,Passengers"
+    days = [["2023-01-02", "2025-01-02"], ["2023-01-03"], ["2023-06-01"]]
+    (tmp_path / "in" / "f").mkdir(parents=True)
+    for n, some in enumerate(days):
+        file = tmp_path / "in" / "f" / f"{n}.csv"
+        file.write_text("\n".join([header, *(f"{day},Bus,R1,08:00,08:10,3,A,B,50" for day in some)]) + "\n")
+        landed = datetime(2023, 6, 2 + n, tzinfo=timezone.utc).timestamp()
+        os.utime(file, (landed, landed))
+    lines = line_stream(spark, str(tmp_path / "in"), with_partition_columns(RAW_TEXT_SCHEMA), fmt="csv", max_files=1)
+    out = str(tmp_path / "out")
+    daily_delay_windows(lines, out, str(tmp_path / "checkpoint")).awaitTermination()
+    got = {(r["feed"], str(r["day"]), r["trips"], r["max_delay"], r["passengers"]) for r in spark.read.parquet(out).collect()}
+    assert got == {("f", "2023-01-02", 1, 3, 50), ("f", "2023-01-03", 1, 3, 50)}
+    assert [(r["batch"], r["Date"]) for r in spark.read.parquet(f"{out}-ahead").collect()] == [("0.csv", "2025-01-02")]

@@ -14,8 +14,12 @@ and a null is an empty field.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from transitlake.functions.casting import RAW_COLUMNS
@@ -133,6 +137,47 @@ def read_by_header(spark: SparkSession, paths: list[str], schema: StructType = R
         for f in schema.fields], *named(path))
 
 
+def stream_by_header(reader: DataStreamReader, root: str, schema: StructType) -> DataFrame:
+    """CSV files landing under ``root`` as a stream, with every column found by name as in ``read_by_header``.
+
+    A stream cannot look up headers in a second pass, so each file is read in
+    order by one task. ``feed`` and ``batch`` come from the file's path, and
+    ``landed`` is its modification time.
+    """
+    fields = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
+    names = [f.name.lower() for f in fields]
+    wide = StructType([StructField(f"_{i}", StringType()) for i in range(len(names) + EXTRA_COLUMNS)])
+    options = CSV_OPTIONS | {"header": "false", "nullValue": "\u0000", "multiLine": "true"}
+    lines = reader.schema(wide).options(**options).option("recursiveFileLookup", "true").csv(root).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.unix_micros("_metadata.file_modification_time").alias("_landed"), F.array(*wide.fieldNames()).alias("_values"))
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, order = None, None
+        for batch in batches:
+            kept, bound = [], []
+            for n, (name, values) in enumerate(zip(batch[0].to_pylist(), batch[2].to_pylist())):
+                first = name != file
+                if first:
+                    file, order = name, None
+                found = [(v or "").strip(" \t\n\v\f\r\ufeff").lower() for v in values] if first or (
+                    order and names[0] in (values[order[0]] or "").lower()) else []
+                if set(names) <= set(found):
+                    order = [found.index(c) for c in names]
+                elif order:
+                    kept.append(n)
+                    bound.append([values[i] for i in order])
+            rows = pa.array(kept, pa.int64())
+            yield pa.record_batch([batch[0].take(rows), batch[1].take(rows), pa.array(bound, pa.list_(pa.string()))],
+                                  names=["_file", "_landed", "_values"])
+
+    bound = lines.mapInArrow(bind, "_file string, _landed long, _values array<string>")
+    place = dict(zip(PARTITION_COLUMNS, named(F.url_decode(F.regexp_replace("_file", r"\+", "%2B")))))
+    return bound.select(*[
+        place[f.name] if f.name in place else F.col("_values")[names.index(f.name.lower())].try_cast(f.dataType).alias(f.name)
+        for f in schema.fields], F.timestamp_micros("_landed").alias("landed"))
+
+
 def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths that exist on their file system."""
     jvm = spark.sparkContext._jvm

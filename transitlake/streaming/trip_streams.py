@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from transitlake.functions.casting import RAW_COLUMNS, cast_trips
+from transitlake.functions.casting import RAW_COLUMNS, calendar_date, cast_trips
 from transitlake.functions.labels import clean_label
 from transitlake.operators.enrich import PROCESSED_COLUMNS, enrich_trips
 from transitlake.operators.lifecycle import read_listed
 from transitlake.sources import tables
-from transitlake.sources.areas import CSV_OPTIONS, named, write_batches
+from transitlake.sources.areas import named, stream_by_header, write_batches
 
 TRIP_KEY = ["feed", *RAW_COLUMNS]
 
@@ -35,14 +35,16 @@ def line_stream(spark: SparkSession, landing: str, schema: StructType | str,
     """Files of ``landing`` as a stream of rows, oldest modification time first.
 
     ``max_files`` bounds how many new files one micro-batch takes, so a large
-    backlog is worked off in steady steps instead of one huge batch.
+    backlog is worked off in steady steps instead of one huge batch. Columns of
+    CSV files are found by header name; ``landed`` is then added, the file's
+    modification time.
     """
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).option("multiLine", "true")
-    return reader.format(fmt).load(landing)
+        return stream_by_header(reader, landing, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return reader.schema(schema).format(fmt).load(landing)
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -121,15 +123,29 @@ def daily_delay_windows(lines: DataFrame, sink: str, checkpoint: str,
     day seen by ``lateness``; a window is written once the watermark passes
     its end and is never changed afterwards, and lines for a day the
     watermark has already passed are dropped. The default lateness spans a
-    month-long batch file. Lines without a valid day or route are left out,
-    and so are those for a day still to come: they are typing errors, which
-    would close the windows of all days before them. Days stand for UTC days
-    inside the windows, so the result is the same in every session time zone.
+    month-long batch file. Lines without a valid day or route are left out.
+    Days stand for UTC days inside the windows, so the result is the same in
+    every session time zone.
+
+    Lines for a day after their file landed are typing errors, which would
+    close the windows of all days before them. A second query writes them as
+    they came to ``<sink>-ahead``, with its own checkpoint
+    ``<checkpoint>-ahead``. With a trigger that ends by itself it is done when
+    this returns; otherwise it runs on among the session's active streams.
+    ``lines`` come from files, straight or with their time in ``landed``.
     """
+    if "landed" not in lines.columns:
+        lines = lines.withColumn("landed", F.col("_metadata.file_modification_time"))
+    # The latest day anywhere on earth at that time, 14 hours ahead of UTC.
+    landing_day = F.date_from_unix_date(F.floor((F.unix_seconds("landed") + 14 * 3600) / 86400).cast("int"))
+    ahead = _start(lines.where(calendar_date(F.col("Date")) > landing_day).writeStream.format("parquet").outputMode("append")
+                   .option("checkpointLocation", f"{checkpoint}-ahead").option("path", f"{sink}-ahead"), trigger)
+    if not trigger or {"availableNow", "once"} & set(trigger):
+        ahead.awaitTermination()
     typed = (cast_trips(lines)
              .withColumns({"route": clean_label(F.col("Route")),
                            "event_time": F.timestamp_seconds(F.unix_date("Date") * F.lit(86400))})
-             .where((F.col("Date") <= F.current_date()) & F.col("route").isNotNull()))
+             .where((F.col("Date") <= landing_day) & F.col("route").isNotNull()))
     windows = (typed.withWatermark("event_time", lateness)
                .groupBy("feed", "route", F.window("event_time", "1 day"))
                .agg(F.count(F.lit(1)).alias("trips"),
