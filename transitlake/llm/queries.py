@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import bpe, language, lines, packing, pii, quality, simhash, urls, vectors, warc
+from transitlake.llm import bpe, language, lines, packing, pii, quality, simhash, toxicity, urls, vectors, warc
 from transitlake.session import run_folder
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -110,3 +110,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(table(spark, folder, "pages"), path)
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a third of the documents is held out of training."""
+    documents = table(spark, folder, "documents").withColumn(
+        "held_out", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1)
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
+    scored = documents.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
