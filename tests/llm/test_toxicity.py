@@ -62,7 +62,7 @@ def labelled(spark, rows: int, seed: int):
 
 def test_insults_are_learned_and_found_in_new_texts(spark):
     texts = labelled(spark, 400, 1)
-    model = tox.fit_toxicity(texts)
+    model = tox.fit_toxicity(texts, texts)
     new = labelled(spark, 200, 2).withColumn("score", tox.toxicity(F.col("text"), model))
     assert new.where((F.col("score") >= 0.7) != (F.col("toxic") == 1)).count() == 0
     assert new.where("score < 0 or score > 1").count() == 0
@@ -72,13 +72,14 @@ def test_copies_of_a_toxic_text_do_not_teach_its_words(spark):
     texts = labelled(spark, 400, 1)
     copies = spark.range(1000, 1300).select(F.col("id").alias("doc_id"), F.lit("harbour lantern zorkig zorken meadow").alias("text"),
                                             F.lit(1).alias("toxic"))
-    model = tox.fit_toxicity(texts.union(copies))
+    texts = texts.union(copies)
+    model = tox.fit_toxicity(texts, texts)
     assert not {"harbour", "lantern", "meadow"} & set(model.lexicon.words)
 
 
 def test_odd_tables(spark):
     odd = spark.createDataFrame([(1, None, 1), (None, "a", 0), (2, "", None), (2, "x", 0)], "doc_id long, text string, toxic int")
     for frame in (odd, odd.limit(0), odd.where("toxic = 0")):
-        model = tox.fit_toxicity(frame)
+        model = tox.fit_toxicity(frame, frame)
         scores = [r[0] for r in odd.select(tox.toxicity(F.col("text"), model)).collect()]
         assert len(scores) == 4 and all(0 <= s < 0.7 for s in scores)

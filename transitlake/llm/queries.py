@@ -114,9 +114,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity; a third of the documents is held out of training."""
-    documents = table(spark, folder, "documents").withColumn(
-        "held_out", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1)
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
-    scored = documents.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
+    documents = table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = toxicity.fit_toxicity(documents, table(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -214,19 +214,22 @@ def _telling(counts: DataFrame, term: Column, folds: list[int]) -> dict[str, flo
     return dict(map(tuple, found.where(odds > 2).collect()))
 
 
-def fit_toxicity(labelled: DataFrame, fit_rows: int = 40_000) -> ToxicityModel:
-    """Learn insults and the weights of clauses from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
-
-    About ``fit_rows`` rows at most are used, chosen by a hash of the id; rows
-    with a null label count for nothing and repeated ids count once. A word
-    counts once per pair of neighbours, so that copies of a text don't make all
-    its words telling. The outcomes are weighed on each half of the texts with
-    the insults that the other half teaches.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = 40_000) -> ToxicityModel:
+    """Learn insults and the weights of clauses from the labelled ones of some documents.
+
+    ``documents`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
+    ``toxic`` (0 or 1; others and null count for nothing). About ``fit_rows``
+    labels at most are used, chosen by a hash of the id, and repeated ids count
+    once, so that the chosen labels are small enough to be sent to the texts. A
+    word counts once per pair of neighbours, so that copies of a text don't make
+    all its words telling. The outcomes are weighed on each half of the texts
+    with the insults that the other half teaches.
     """
-    known = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     rows = known.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = settled(known.where(place < fit_rows / max(rows, 1)).dropDuplicates(["doc_id"]).withColumn(
+    chosen = known.where(place < fit_rows / max(rows, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = settled(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn(
         "fold", F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(2)).cast("int")), "toxicity-sample")
     words = settled(_contexts(sample).groupBy("word", "toxic").agg(
         F.sum("in_0").alias("in_0"), F.sum("in_1").alias("in_1"), F.count("*").alias("n")), "word-contexts")
