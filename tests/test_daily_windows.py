@@ -6,8 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from transitlake.session import run_folder
-from transitlake.sources.areas import RAW_TEXT_SCHEMA, with_partition_columns
-from transitlake.streaming.trip_streams import daily_delay_windows, line_stream
+from transitlake.streaming.trip_streams import LANDED_SCHEMA, daily_delay_windows, land_files, line_stream
 
 SCHEMA = ("feed string, batch string, Date string, TransportType string, Route string, DepartureTime string, "
           "ArrivalTime string, Passengers string, DepartureStation string, ArrivalStation string, Delay string")
@@ -41,7 +40,9 @@ def test_days_after_landing_and_columns_in_another_order(spark, tmp_path):
         file.write_text("\n".join([header, *(f"{day},Bus,R1,08:00,08:10,3,A,B,50" for day in some)]) + "\n")
         landed = datetime(2023, 6, 2 + n, tzinfo=timezone.utc).timestamp()
         os.utime(file, (landed, landed))
-    lines = line_stream(spark, str(tmp_path / "in"), with_partition_columns(RAW_TEXT_SCHEMA), fmt="csv", max_files=1)
+    table = str(tmp_path / "landed")
+    land_files(spark, str(tmp_path / "in"), table, str(tmp_path / "landing"), max_files=1).awaitTermination()
+    lines = line_stream(spark, table, LANDED_SCHEMA, max_files=1)
     out = str(tmp_path / "out")
     daily_delay_windows(lines, out, str(tmp_path / "checkpoint")).awaitTermination()
     got = {(r["feed"], str(r["day"]), r["trips"], r["max_delay"], r["passengers"]) for r in spark.read.parquet(out).collect()}

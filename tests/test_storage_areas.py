@@ -60,3 +60,41 @@ def test_streamed_batch_with_a_plus_sign_is_enriched(spark, tmp_path):
     done = str(tmp_path / "processed")
     trip_streams.enrich_stream(spark, str(tmp_path / "raw"), done, str(tmp_path / "checkpoint")).awaitTermination()
     assert [(r["feed"], r["batch"]) for r in areas.batch_files(spark, done).collect()] == [("f", "data+1 2.csv")]
+
+
+def test_any_number_of_further_columns(spark, tmp_path):
+    """Twenty columns before the expected ones, beside a file without any: both are read, in batch and stream."""
+    (tmp_path / "raw" / "f").mkdir(parents=True)
+    more = [f"x{n}" for n in range(20)]
+    (tmp_path / "raw" / "f" / "wide[1].csv").write_text(f"{','.join(more)},{HEADER}\n{','.join(more)},{LINE}\n")
+    (tmp_path / "raw" / "f" / "plain.csv").write_text(f"{HEADER}\n{LINE}\n")
+    root = str(tmp_path / "raw")
+    trip_streams.enrich_stream(spark, root, str(tmp_path / "streamed"), str(tmp_path / "checkpoint")).awaitTermination()
+    for done in (lifecycle.process_pending(spark, root, str(tmp_path / "processed")), lifecycle.read_listed(
+            spark, str(tmp_path / "streamed"), areas.batch_files(spark, root), lifecycle.PROCESSED_SCHEMA)):
+        assert sorted((r["batch"], r["Passengers"], r["Delay"]) for r in done.collect()) == [
+            ("plain.csv", 77, 3), ("wide[1].csv", 77, 3)]
+
+
+def test_unknown_columns_pass_through_and_unusable_files_are_reported(spark, tmp_path):
+    (tmp_path / "raw" / "f").mkdir(parents=True)
+    files = {"a.csv": f"Comment,{HEADER},Year,,_dh\n\"\",{LINE},y,z,q\n", "b.csv": f"{SWAPPED},COMMENT\n{LINE}, late \n",
+             "c.csv": f"{HEADER},Delay\n{LINE},4\n", "d.csv": "Date\nx\n", "e.csv": f"{HEADER}\n{LINE}\n", "g.csv": "\n"}
+    for name, text in files.items():
+        (tmp_path / "raw" / "f" / name).write_text(text)
+    done, rejected = lifecycle.enrich_by_header(spark, str(tmp_path / "raw"), str(tmp_path / "processed"))
+    assert {r["batch"]: (r["Comment"], r["Delay"], r["Year"], r["Year_11"], r["column_12"], r["column_dh"]) for r in done.collect()} == {
+        "a.csv": ("", 3, 2023, "y", "z", "q"), "b.csv": (" late ", 77, 2023, None, None, None), "e.csv": (None, 3, 2023, None, None, None)}
+    assert {r["name"] for r in rejected.collect()} == {"c.csv", "d.csv", "g.csv"}
+
+
+def test_a_raw_batch_is_one_file_named_as_the_batch(spark, tmp_path):
+    frame = spark.createDataFrame([("f", b, *LINE.split(",")) for b in ("data-01.csv", "data-02.csv") for _ in range(3)],
+                                  "feed string, batch string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    lifecycle.write_raw_batches(spark, frame, str(tmp_path / "raw"))
+    before = (tmp_path / "raw" / "f" / "data-01.csv").read_text()
+    assert before == "\n".join([HEADER, *[LINE] * 3]) + "\n"
+    lifecycle.write_raw_batches(spark, frame.where("batch = 'data-02.csv'").limit(1), str(tmp_path / "raw"))
+    assert [p.name for p in sorted((tmp_path / "raw").rglob("*")) if not p.name.startswith(".")] == ["f", "data-01.csv", "data-02.csv"]
+    assert (tmp_path / "raw" / "f" / "data-01.csv").read_text() == before
+    assert (tmp_path / "raw" / "f" / "data-02.csv").read_text() == f"{HEADER}\n{LINE}\n"

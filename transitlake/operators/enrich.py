@@ -82,12 +82,13 @@ def enrich_trips(raw: DataFrame) -> DataFrame:
     The statistics are a small aggregate joined back on its keys; a null
     Route matches nothing and keeps null statistics. Adaptive execution
     broadcasts the aggregate when it is small and splits skewed keys when
-    it is not.
+    it is not. Columns that ``raw`` has beside the nine follow the processed ones.
     """
     typed = cast_trips(raw)
     stats = route_statistics(typed)
     enriched = derive_trip_columns(typed).join(stats, [*BATCH_KEY, "Route"], "left")
-    return enriched.select(*PROCESSED_COLUMNS, *BATCH_KEY)
+    unknown = [F.col(f"`{c}`") for c in raw.columns if c not in PROCESSED_COLUMNS and c not in BATCH_KEY]
+    return enriched.select(*PROCESSED_COLUMNS, *unknown, *BATCH_KEY)
 
 
 def route_batch_stats(raw: DataFrame) -> DataFrame:

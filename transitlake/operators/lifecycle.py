@@ -25,8 +25,8 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from transitlake.functions.labels import archived_batch
 from transitlake.operators import zones
 from transitlake.operators.enrich import PROCESSED_COLUMNS, enrich_trips
-from transitlake.sources.areas import (RAW_TEXT_SCHEMA, batch_files, list_area, partitioned,
-                                       read_by_header, with_partition_columns, write_batches)
+from transitlake.sources.areas import (RAW_TEXT_SCHEMA, batch_files, list_area, read_by_header, rejected_files,
+                                       with_partition_columns, write_batch_files, write_batches)
 
 _TYPES = {
     "Date": DateType(), "Passengers": IntegerType(), "Delay": IntegerType(),
@@ -41,37 +41,51 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], with_partition_columns(schema))
 
 
-def read_listed(spark: SparkSession, root: str, batches: DataFrame,
-                schema: StructType = RAW_TEXT_SCHEMA, multiline: bool = False) -> DataFrame:
+def read_listed(spark: SparkSession, root: str, batches: DataFrame, schema: StructType = RAW_TEXT_SCHEMA,
+                multiline: bool = False, keep_unknown: bool = False) -> DataFrame:
     """Lines of the listed (feed, batch) pairs that an area holds, columns found by header name.
 
     Files in partition folders, as ``write_batches`` makes them, may hold line
     breaks in quoted values. Plain files may with ``multiline``; without it, a
-    quote left open in a delivered file spoils only its own line. Only file
-    paths reach the driver, as Spark's own file index holds them.
+    quote left open in a delivered file spoils only its own line. With
+    ``keep_unknown``, columns beside those of ``schema`` come along as text. Only
+    file paths and headers reach the driver, as Spark's own file index holds them.
     """
     wanted = batches.select("feed", "batch").distinct()
     files = batch_files(spark, root).where("length > 0").join(wanted, ["feed", "batch"], "left_semi")
     whole, by_line = [], []
-    for row in files.select("path", (F.lit(multiline) | partitioned(F.col("path"))).alias("whole")).toLocalIterator():
+    for row in files.select("path", (F.lit(multiline) | F.contains("path", F.lit("/batch="))).alias("whole")).toLocalIterator():
         (whole if row["whole"] else by_line).append(row["path"])
-    parts = [read_by_header(spark, paths, schema, multiline=paths is whole) for paths in (whole, by_line) if paths]
-    return reduce(DataFrame.unionByName, parts) if parts else _empty(spark, schema)
+    parts = [read_by_header(spark, root, paths, schema, paths is whole, keep_unknown, PROCESSED_COLUMNS)
+             for paths in (whole, by_line)]
+    parts = [p for p in parts if p is not None]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else _empty(spark, schema)
 
 
-def enrich_batches(spark: SparkSession, raw_root: str, processed_root: str,
-                   batches: DataFrame, multiline: bool = False) -> DataFrame:
+def enrich_batches(spark: SparkSession, raw_root: str, processed_root: str, batches: DataFrame,
+                   multiline: bool = False, keep_unknown: bool = False) -> DataFrame:
     """Enrich the given raw batches and replace exactly their processed files.
 
     Returns the processed rows of those batches as read back from storage.
     Statistics are computed per (feed, batch, Route) over the whole batch.
-    ``multiline`` is that of ``read_listed``, here and in the jobs below.
+    ``multiline`` and ``keep_unknown`` are those of ``read_listed``, here and in
+    the jobs below; unknown columns are written behind the processed ones.
     """
-    raw = read_listed(spark, raw_root, batches, multiline=multiline)
-    enriched = enrich_trips(raw)
-    done = batches.select("feed", "batch").distinct()
-    write_batches(enriched, processed_root, PROCESSED_COLUMNS)
-    return read_listed(spark, processed_root, done, PROCESSED_SCHEMA)
+    raw = read_listed(spark, raw_root, batches, multiline=multiline, keep_unknown=keep_unknown)
+    write_batches(enrich_trips(raw), processed_root)
+    return read_listed(spark, processed_root, batches, PROCESSED_SCHEMA, keep_unknown=keep_unknown)
+
+
+def enrich_by_header(spark: SparkSession, raw_root: str, processed_root: str,
+                     multiline: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Enrich every raw file whatever its header layout, unknown columns included.
+
+    Returns the processed rows, and the files without a usable header (feed,
+    name, header), which stop none of the others.
+    """
+    files = batch_files(spark, raw_root).where("length > 0")
+    return (enrich_batches(spark, raw_root, processed_root, files, multiline, keep_unknown=True),
+            rejected_files(spark, files))
 
 
 def process_pending(spark: SparkSession, raw_root: str, processed_root: str,
@@ -121,10 +135,10 @@ def rebuild_processed(spark: SparkSession, raw_root: str, raw_archive_root: str,
 
 
 def write_raw_batches(spark: SparkSession, lines: DataFrame, raw_root: str) -> DataFrame:
-    """Write trip lines as one CSV file per (feed, batch); return them read back."""
+    """Write trip lines as one CSV file per (feed, batch), named as the batch; return them read back."""
     columns = list(RAW_TEXT_SCHEMA.fieldNames())
-    write_batches(lines, raw_root, columns)
-    return read_listed(spark, raw_root, lines.select("feed", "batch").distinct()).select(
+    write_batch_files(lines, raw_root, columns)
+    return read_listed(spark, raw_root, lines.select("feed", "batch").distinct(), multiline=True).select(
         "feed", "batch", *columns)
 
 

@@ -1,25 +1,29 @@
 """CSV batch areas on shared storage: write, read and list batch files.
 
-An area is one folder laid out as ``<area>/feed=<feed>/batch=<batch>/``, one
-directory per batch file, so that a batch is a partition: writing replaces
-only the batches present in the data (dynamic partition overwrite), and
-reading a chosen set of batches touches only their directories. ``feed``
-and ``batch`` are declared as text, so partition inference never turns a
-name into a number or a date.
-
-Values are written and read exactly: blanks around a value are kept, a
-value holding a comma, quote or line break is quoted with doubled quotes,
-and a null is an empty field.
+An area is a folder with one folder per feed. A batch is one plain file in it,
+``<area>/<feed>/<batch>``, as operators deliver them, or a partition folder
+``<area>/feed=<feed>/batch=<batch>/``, which can take a batch in several parts.
+``feed`` and ``batch`` always stay text. Writing replaces only the batches
+present in the data.
+
+Files are read by their headers: those with the same header form one group,
+which Spark's CSV reader reads with its own schema. Values are written and read
+exactly: blanks around a value are kept, a value holding a comma, quote or line
+break is quoted with doubled quotes, a null is an empty field and an empty text
+a pair of quotes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import csv
+import re
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from transitlake.functions.casting import RAW_COLUMNS
@@ -36,8 +40,10 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
-#: Columns that a delivered file may hold beside the expected ones.
-EXTRA_COLUMNS = 16
+#: Files whose headers are read, or which are renamed, at the same time.
+FILE_THREADS = 16
+#: A longer first line is no header.
+HEADER_BYTES = 1 << 20
 
 RAW_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
 
@@ -48,13 +54,55 @@ def with_partition_columns(schema: StructType) -> StructType:
                        *[StructField(c, StringType()) for c in PARTITION_COLUMNS]])
 
 
+# File system access: paths, headers and renames only, never the contents of files -------
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as an object of it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that exist on their file system."""
+    return [p for p in paths for fs, path in [file_system(spark, p)] if fs.exists(path)]
+
+
+def on_files(work: Callable, items: Iterable) -> list:
+    """Results of short file system calls, several at a time."""
+    with ThreadPoolExecutor(FILE_THREADS) as pool:
+        return list(pool.map(work, items))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed; at most ``HEADER_BYTES`` are read."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs, file = file_system(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    stream = fs.open(file)
+    reader = jvm.org.apache.hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)
+    try:
+        line = jvm.org.apache.hadoop.io.Text()
+        reader.readLine(line, HEADER_BYTES, HEADER_BYTES)
+        return line.toString()
+    finally:
+        reader.close()
+
+
+def header_names(line: str) -> tuple[str, ...]:
+    """Column names of a header line, without a byte-order mark and blanks around names."""
+    return tuple(n.strip(" \t\r\n\v\f﻿") for n in next(csv.reader([line.removeprefix("﻿")]), []))
+
+
+# Writing ----------------------------------------------------------------------------------
+
 def write_batches(df: DataFrame, root: str, columns: list[str] | None = None,
                   fmt: str = "csv") -> None:
-    """Write each (feed, batch) of ``df`` as one file under ``root``.
+    """Write each (feed, batch) of ``df`` as a partition folder under ``root``.
 
     Rows are rebalanced on (feed, batch): adaptive execution gathers small
     batches so each is written by one task, and splits a very large batch
-    over several tasks (several part files in its directory) instead of
+    over several tasks (several part files in its folder) instead of
     funnelling it through one. Batches absent from ``df`` are left untouched.
     """
     columns = columns or [c for c in df.columns if c not in PARTITION_COLUMNS]
@@ -67,127 +115,67 @@ def write_batches(df: DataFrame, root: str, columns: list[str] | None = None,
         writer.format(fmt).save(root)
 
 
-_PARTITION = r"/feed=([^/]*)/batch=([^/]*)/[^/]*$"
+def write_batch_files(df: DataFrame, root: str, columns: list[str] | None = None) -> None:
+    """Write each (feed, batch) of ``df`` as the plain file ``<root>/<feed>/<batch>`` with a header.
 
+    One task writes a batch, row by row, since it is one file. Spark writes to a
+    new folder first, and whole files are then renamed to their place, where
+    each replaces an older file of its name in one step. Other files stay.
+    """
+    columns = columns or [c for c in df.columns if c not in PARTITION_COLUMNS]
+    staged = f"{root.rstrip('/')}/_new-{uuid.uuid4().hex}"
+    (df.select(*columns, *PARTITION_COLUMNS).repartition(*PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
+     .options(**CSV_OPTIONS).csv(staged))
+    place_files(df.sparkSession, staged, root)
+
+
+def place_files(spark: SparkSession, staged: str, root: str) -> None:
+    """Rename the files in the partition folders of ``staged``, a folder of this run, to ``<root>/<feed>/<batch>``."""
+    jvm = spark.sparkContext._jvm
+    fs, folder = file_system(spark, staged)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
 
-def partitioned(path: Column) -> Column:
-    """Whether a file lies in partition folders, as ``write_batches`` makes them."""
-    return path.rlike(_PARTITION)
+    def place(row) -> None:
+        _, target = file_system(spark, f"{root.rstrip('/')}/{row['feed']}/{row['batch']}")
+        fs.mkdirs(target.getParent())
+        context.rename(jvm.org.apache.hadoop.fs.Path(row["path"]), target, options)
 
+    on_files(place, batch_files(spark, staged).toLocalIterator())
+    fs.delete(folder, True)
 
-def named(path: Column) -> list[Column]:
-    """``feed`` and ``batch`` of a file: from its partition folders, else its folder and name."""
-    def text(group: int) -> Column:
+
+# Listing ----------------------------------------------------------------------------------
+
+_PARTITION = r"^feed=([^/]*)/batch=([^/]*)/[^/]*$"
+
+
+def named(path: Column, root: str) -> list[Column]:
+    """``feed`` and ``batch`` of a file of the area at ``root``: its folder and name, or its partition folders."""
+    root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/", root).rstrip("/") + "/"
+    within = F.substr(path, F.locate(root, path) + F.lit(len(root)))
+    name = F.substring_index(within, "/", -1)
+    folder = F.substr(within, F.lit(1), F.length(within) - F.length(name) - 1)
+
+    def text(group: int, plain: Column) -> Column:
         # Spark writes special characters of partition names as %XX.
-        escaped = F.regexp_replace(F.regexp_extract(path, _PARTITION, group), r"\+", "%2B")
-        return F.when(partitioned(path), F.url_decode(escaped)).otherwise(
-            F.regexp_extract(path, r"([^/]*)/([^/]*)$", group))
+        escaped = F.replace(F.regexp_extract(within, _PARTITION, group), F.lit("+"), F.lit("%2B"))
+        return F.when(within.startswith("feed=") & within.rlike(_PARTITION), F.url_decode(escaped)).otherwise(plain)
 
-    return [text(1).alias("feed"), text(2).alias("batch")]
+    return [text(1, folder).alias("feed"), text(2, name).alias("batch")]
 
 
 def batch_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file of an area: feed, batch, path, length and modificationTime; contents are not read.
 
     Empty files hold no lines and are not listed.
-
-    An area holds partition folders, as ``write_batches`` makes them, or plain
-    files such as ``<feed>/data-01.csv``, or both.
     """
     if not existing(spark, [root]):
         return spark.createDataFrame(
             [], "feed string, batch string, path string, length bigint, modificationTime timestamp")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(*named(F.col("path")), "path", "length", "modificationTime")
-
-
-def read_by_header(spark: SparkSession, paths: list[str], schema: StructType = RAW_TEXT_SCHEMA,
-                   multiline: bool = False) -> DataFrame:
-    """Lines of CSV files with every column found by its name in the file's own header.
-
-    Headers may be in any order and case, hold blanks around names, a byte-order
-    mark and up to ``EXTRA_COLUMNS`` further columns, which are left out. A file
-    without all names of ``schema`` has no usable header and gives no lines.
-    Values that do not fit their type become null. Only values with line
-    breaks need ``multiline``, which reads each file in one task.
-    """
-    names = [f.name.lower() for f in schema.fields]
-    wide = StructType([StructField(f"_{i}", StringType()) for i in range(len(names) + EXTRA_COLUMNS)])
-    options = CSV_OPTIONS | {"header": "false", "nullValue": "\u0000", "multiLine": str(multiline).lower()}
-    lines = spark.read.schema(wide).options(**options).option("recursiveFileLookup", "true").csv(paths).select(
-        F.col("_metadata.file_path").alias("_file"), F.array(*wide.fieldNames()).alias("_values"))
-
-    def header(values: Column) -> Column:
-        return F.transform(values, lambda v: F.lower(F.regexp_replace(v, r"^[\s\uFEFF]+|[\s\uFEFF]+$", "")))
-
-    def complete(found: Column) -> Column:
-        return F.size(F.array_except(F.array(*map(F.lit, names)), found)) == 0
-
-    found = header(F.split(F.regexp_replace("value", '"', ""), ","))
-    heads = spark.read.option("recursiveFileLookup", "true").text(paths).where(
-        F.lower("value").contains(names[0])).select(
-        F.col("_metadata.file_path").alias("_file"), found.alias("_names")).where(complete(F.col("_names")))
-    heads = heads.groupBy("_file").agg(F.first("_names").alias("_names"))
-    # A line is a header only if it starts with a header's first name, which no other line does.
-    first = F.element_at(header(F.slice("_values", 1, 1)), 1)
-    lines = lines.join(heads, "_file").where(~first.eqNullSafe(F.col("_names")[0]) | ~complete(header(F.col("_values"))))
-    path = F.url_decode(F.regexp_replace("_file", r"\+", "%2B"))
-    return lines.select(*[
-        F.col("_values")[F.array_position("_names", f.name.lower()).cast("int") - 1].try_cast(f.dataType).alias(f.name)
-        for f in schema.fields], *named(path))
-
-
-def stream_by_header(reader: DataStreamReader, root: str, schema: StructType) -> DataFrame:
-    """CSV files landing under ``root`` as a stream, with every column found by name as in ``read_by_header``.
-
-    A stream cannot look up headers in a second pass, so each file is read in
-    order by one task. ``feed`` and ``batch`` come from the file's path, and
-    ``landed`` is its modification time.
-    """
-    fields = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
-    names = [f.name.lower() for f in fields]
-    wide = StructType([StructField(f"_{i}", StringType()) for i in range(len(names) + EXTRA_COLUMNS)])
-    options = CSV_OPTIONS | {"header": "false", "nullValue": "\u0000", "multiLine": "true"}
-    lines = reader.schema(wide).options(**options).option("recursiveFileLookup", "true").csv(root).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.unix_micros("_metadata.file_modification_time").alias("_landed"), F.array(*wide.fieldNames()).alias("_values"))
-
-    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, order = None, None
-        for batch in batches:
-            kept, bound = [], []
-            for n, (name, values) in enumerate(zip(batch[0].to_pylist(), batch[2].to_pylist())):
-                first = name != file
-                if first:
-                    file, order = name, None
-                found = [(v or "").strip(" \t\n\v\f\r\ufeff").lower() for v in values] if first or (
-                    order and names[0] in (values[order[0]] or "").lower()) else []
-                if set(names) <= set(found):
-                    order = [found.index(c) for c in names]
-                elif order:
-                    kept.append(n)
-                    bound.append([values[i] for i in order])
-            rows = pa.array(kept, pa.int64())
-            yield pa.record_batch([batch[0].take(rows), batch[1].take(rows), pa.array(bound, pa.list_(pa.string()))],
-                                  names=["_file", "_landed", "_values"])
-
-    bound = lines.mapInArrow(bind, "_file string, _landed long, _values array<string>")
-    place = dict(zip(PARTITION_COLUMNS, named(F.url_decode(F.regexp_replace("_file", r"\+", "%2B")))))
-    return bound.select(*[
-        place[f.name] if f.name in place else F.col("_values")[names.index(f.name.lower())].try_cast(f.dataType).alias(f.name)
-        for f in schema.fields], F.timestamp_micros("_landed").alias("landed"))
-
-
-def existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths that exist on their file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    kept = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        if path.getFileSystem(conf).exists(path):
-            kept.append(p)
-    return kept
+    return files.select(*named(F.col("path"), root), "path", "length", "modificationTime")
 
 
 def list_area(spark: SparkSession, root: str, area: str) -> DataFrame:
@@ -201,3 +189,74 @@ def list_area(spark: SparkSession, root: str, area: str) -> DataFrame:
         F.sum("length").alias("size_bytes"),
         F.max("modificationTime").cast("timestamp_ntz").alias("modified_at")).select(
         F.lit(area).alias("area"), "feed", F.col("batch").alias("name"), "size_bytes", "modified_at")
+
+
+# Reading ----------------------------------------------------------------------------------
+
+def by_layout(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Paths grouped by the column names of their headers."""
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, line in zip(paths, on_files(lambda p: first_line(spark, p), paths)):
+        layouts.setdefault(header_names(line), []).append(path)
+    return layouts
+
+
+def usable(names: tuple[str, ...], schema: StructType) -> bool:
+    """Whether a header names every column of ``schema`` exactly once, in any case."""
+    lowered = [n.lower() for n in names]
+    return all(lowered.count(f.name.lower()) == 1 for f in schema.fields)
+
+
+def passed_names(names: tuple[str, ...], schema: StructType, taken: Iterable[str]) -> dict[int, str]:
+    """Names for the columns of a header that ``schema`` lacks, by position.
+
+    An empty name becomes ``column_`` and its position, one that begins with an
+    underscore follows ``column``, and one that is repeated or ``taken`` gets its position appended.
+    """
+    used = {f.name.lower() for f in schema.fields}
+    seen = {t.lower() for t in taken}
+    found = {}
+    for n, name in enumerate(names):
+        if name.lower() not in used:
+            name = f"column{name}" if name.startswith("_") else name or f"column_{n + 1}"
+            found[n] = f"{name}_{n + 1}" if name.lower() in seen else name
+            seen.add(found[n].lower())
+    return found
+
+
+def read_by_header(spark: SparkSession, root: str, paths: list[str], schema: StructType = RAW_TEXT_SCHEMA,
+                   multiline: bool = False, keep_unknown: bool = False, taken: Iterable[str] = ()) -> DataFrame | None:
+    """Lines of CSV files of the area at ``root``, every column found by its name in the file's own header.
+
+    Headers may be in any order and case, hold blanks around names, a byte-order
+    mark and any number of further columns; ``keep_unknown`` passes those through
+    as text, null where a file has none (``taken`` as in ``passed_names``). A file
+    without all names of ``schema``, or with one of them twice, gives no lines; None
+    without a usable file. Values that do not fit their type become null. Only
+    values with line breaks need ``multiline``, which reads each file in one task.
+    """
+    options = CSV_OPTIONS | {"nullValue": "\u0000", "multiLine": str(multiline).lower(), "recursiveFileLookup": "true"}
+    parts = []
+    spelling: dict[str, str] = {}
+    for names, files in by_layout(spark, paths).items():
+        if not usable(names, schema):
+            continue
+        lowered = [n.lower() for n in names]
+        columns = StructType([StructField(f"_{n}", StringType()) for n in range(len(names))])
+        lines = spark.read.schema(columns).options(**options).csv([re.sub(r"([\\{}\[\]*?])", r"\\\1", f) for f in files])
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        unknown = passed_names(names, schema, [*taken, *PARTITION_COLUMNS]) if keep_unknown else {}
+        parts.append(lines.select(
+            *[F.col(f"_{lowered.index(f.name.lower())}").try_cast(f.dataType).alias(f.name) for f in schema.fields],
+            *[F.col(f"_{n}").alias(spelling.setdefault(name.lower(), name)) for n, name in unknown.items()],
+            *named(path, root)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+
+
+def rejected_files(spark: SparkSession, files: DataFrame, schema: StructType = RAW_TEXT_SCHEMA) -> DataFrame:
+    """Of an area's ``batch_files``, those that ``read_by_header`` can't use: feed, name and their header."""
+    rows = [(r["feed"], r["batch"], r["path"]) for r in files.toLocalIterator()]
+    unusable = {p: names for names, paths in by_layout(spark, [r[2] for r in rows]).items()
+                if not usable(names, schema) for p in paths}
+    return spark.createDataFrame([(feed, batch, ",".join(unusable[p])) for feed, batch, p in rows if p in unusable],
+                                 "feed string, name string, header string")

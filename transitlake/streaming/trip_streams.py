@@ -18,14 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from transitlake.functions.casting import RAW_COLUMNS, calendar_date, cast_trips
 from transitlake.functions.labels import clean_label
 from transitlake.operators.enrich import PROCESSED_COLUMNS, enrich_trips
 from transitlake.operators.lifecycle import read_listed
 from transitlake.sources import tables
-from transitlake.sources.areas import named, stream_by_header, write_batches
+from transitlake.sources.areas import (RAW_TEXT_SCHEMA, existing, named, read_by_header, with_partition_columns,
+                                       write_batches)
 
 TRIP_KEY = ["feed", *RAW_COLUMNS]
 
@@ -35,18 +36,51 @@ def line_stream(spark: SparkSession, landing: str, schema: StructType | str,
     """Files of ``landing`` as a stream of rows, oldest modification time first.
 
     ``max_files`` bounds how many new files one micro-batch takes, so a large
-    backlog is worked off in steady steps instead of one huge batch. Columns of
-    CSV files are found by header name; ``landed`` is then added, the file's
-    modification time.
+    backlog is worked off in steady steps instead of one huge batch. CSV files
+    with headers of their own go through ``land_files`` first.
     """
-    reader = spark.readStream.option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false").option("recursiveFileLookup", "true")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if fmt == "csv":
-        return stream_by_header(reader, landing, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return reader.schema(schema).format(fmt).load(landing)
 
 
+def arrivals(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Files that land in the area at ``root``, as a stream of feed, batch, path and landing time.
+
+    Only the listing is read, never the contents.
+    """
+    files = line_stream(spark, root, "path string, modificationTime timestamp, length long, content binary",
+                        "binaryFile", max_files)
+    return files.select(*named(F.col("path"), root), "path", F.col("modificationTime").alias("landed"))
+
+
+LANDED_SCHEMA = StructType([*with_partition_columns(RAW_TEXT_SCHEMA).fields, StructField("landed", TimestampType())])
+
+
+def land_files(spark: SparkSession, raw_root: str, table_root: str, checkpoint: str, max_files: int | None = None,
+               trigger: dict | None = None, multiline: bool = False) -> StreamingQuery:
+    """Turn raw CSV files, whatever their header layout, into a Parquet table of ``LANDED_SCHEMA`` as they land.
+
+    The table can be read as a stream by ``line_stream``. Each micro-batch has a
+    folder of its own, which a repeated micro-batch leaves as it is once complete.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        session, folder = batch.sparkSession, f"{table_root}/micro-{batch_id:010d}"
+        if existing(session, [f"{folder}/_SUCCESS"]):
+            return
+        files = batch.persist()
+        lines = read_by_header(session, raw_root, [r["path"] for r in files.toLocalIterator()], multiline=multiline)
+        if lines is not None:
+            landed = files.select("feed", "batch", "landed").groupBy("feed", "batch").agg(F.max("landed").alias("landed"))
+            lines.join(landed, ["feed", "batch"]).select(LANDED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(folder)
+        files.unpersist()
+
+    writer = (arrivals(spark, raw_root, max_files).writeStream.foreachBatch(land)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, trigger)
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -177,18 +211,12 @@ def enrich_stream(spark: SparkSession, raw_root: str, processed_root: str,
     files were seen, so they are not processed again. ``multiline`` is that of
     ``read_listed``.
     """
-    arrivals = spark.readStream.option("recursiveFileLookup", "true").option("latestFirst", "false")
-    if max_files is not None:
-        arrivals = arrivals.option("maxFilesPerTrigger", str(max_files))
-    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
-    touched_lines = arrivals.text(raw_root).select(*named(path))
-
     def rewrite(batch: DataFrame, _batch_id: int) -> None:
         session = batch.sparkSession
         touched = batch.select("feed", "batch").distinct()
         whole = read_listed(session, raw_root, touched, multiline=multiline)
         write_batches(enrich_trips(whole), processed_root, PROCESSED_COLUMNS)
 
-    writer = (touched_lines.writeStream.foreachBatch(rewrite)
+    writer = (arrivals(spark, raw_root, max_files).writeStream.foreachBatch(rewrite)
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
