@@ -7,10 +7,9 @@ every other batch of the target area stays as it was. Re-running a job with
 the same inputs writes the same files, which makes an interrupted run safe
 to repeat.
 
-Nothing here deletes live files. Retention copies files to the archive area,
-checks the copy line for line by count, and returns the area listing
-without the moved files; that listing is the record of what an area holds,
-and the storage's own lifecycle rules reclaim the space.
+Retention moves and removes files only in areas that the run has staged itself
+(``transitlake.sources.staged``): files are copied, the copies compared, and only
+then are the originals removed.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from transitlake.operators import zones
 from transitlake.operators.enrich import PROCESSED_COLUMNS, enrich_trips
 from transitlake.sources.areas import (RAW_TEXT_SCHEMA, batch_files, list_area, read_by_header, rejected_files,
                                        with_partition_columns, write_batch_files, write_batches)
+from transitlake.sources.staged import StagedAreas
 
 _TYPES = {
     "Date": DateType(), "Passengers": IntegerType(), "Delay": IntegerType(),
@@ -155,42 +155,78 @@ def ingest_raw_trips(spark: SparkSession, raw_root: str,
     return read_listed(spark, raw_root, accepted, multiline=multiline), rejected
 
 
-def apply_archive(spark: SparkSession, plan: DataFrame, live_root: str, archive_root: str,
-                  listing: DataFrame, area: str,
-                  schema: StructType = RAW_TEXT_SCHEMA, multiline: bool = False) -> DataFrame:
-    """Copy the planned files to the archive area and return the new listing.
+# Retention: files move and go only in areas that the run has staged itself -----------------
 
-    ``plan`` has (feed, name, archive_name). The copy is written under the
-    archive name, read back and compared with the source line counts per
-    file; only if every file matches does the returned listing drop the
-    moved files from ``area`` and list them in its archive area. A retry
-    with the same plan rewrites the same archive files.
+def archive_area(areas: StagedAreas, area: str, run_ts: str = zones.DEFAULT_RUN_TS) -> DataFrame:
+    """Move the files that the exactly-five rule picks to the area's archive; return (feed, name, archive_name)."""
+    plan = zones.archive_plan(areas.listing(), area, run_ts).checkpoint()
+    _to_archive(areas, plan.withColumn("area", F.lit(area)))
+    return plan
+
+
+def archive_keep_latest(areas: StagedAreas, run_ts: str = zones.DEFAULT_RUN_TS) -> DataFrame:
+    """Move all but the newest two files of every live folder of five or more to its archive; return the plan."""
+    plan = zones.retention_keep_latest(areas.listing(), run_ts).checkpoint()
+    _to_archive(areas, plan)
+    return plan
+
+
+def _to_archive(areas: StagedAreas, plan: DataFrame) -> None:
+    new_area = F.create_map(*[F.lit(x) for pair in zones.ARCHIVE_OF.items() for x in pair])[F.col("area")]
+    areas.move(plan.select("area", "feed", "name", new_area.alias("new_area"), F.col("archive_name").alias("new_name")))
+
+
+def restore_archived(areas: StagedAreas, batches: DataFrame | None = None) -> DataFrame:
+    """Move archived files back to their live areas under their batch names; return what moved.
+
+    ``batches`` (feed, batch) limits it; by default all return. The newest archived
+    file of a batch returns unless its live folder lists that name. Names
+    without the archive prefix stay, and a second call finds nothing to do.
+    """
+    listing = areas.listing()
+    plan = zones.restore_plan(listing)
+    if batches is not None:
+        plan = plan.join(batches.select("feed", F.col("batch").alias("new_name")), ["feed", "new_name"], "left_semi")
+    plan = plan.checkpoint()
+    areas.move(plan)
+    return plan
+
+
+def purge_processed_raw(areas: StagedAreas) -> DataFrame:
+    """Remove exactly the raw files with a processed twin; return them with their line counts."""
+    plan = zones.purge_processed_raw(areas.listing(), data_lines(areas, zones.RAW)).checkpoint()
+    areas.remove(plan.select(F.lit(zones.RAW).alias("area"), "feed", F.col("batch").alias("name")))
+    return plan
+
+
+def data_lines(areas: StagedAreas, area: str) -> DataFrame:
+    """Feed and batch of every data line of an area; of its columns only the date is read."""
+    files = batch_files(areas.spark, areas.path(area))
+    return read_listed(areas.spark, areas.path(area), files, StructType([StructField("Date", StringType())]))
+
+
+def scheduled_run(areas: StagedAreas, run_ts: str = zones.DEFAULT_RUN_TS) -> DataFrame:
+    """One run as a scheduler starts it: enrich what is pending, archive both live areas, list the outcome.
+
+    Returns one row per file that an area then holds: area, feed, name, ``lines``
+    (data lines) and ``change``: ``archived`` by this run, ``written`` by it, or ``kept``.
     """
-    chosen = plan.select("feed", F.col("name").alias("batch"), "archive_name")
-    source = read_listed(spark, live_root, chosen, schema, multiline)
-    copied = (source.join(chosen, ["feed", "batch"])
-              .withColumn("batch", F.col("archive_name")).drop("archive_name"))
-    write_batches(copied, archive_root, list(schema.fieldNames()))
-    back = read_listed(spark, archive_root,
-                       chosen.select("feed", F.col("archive_name").alias("batch")), schema)
-    want = source.groupBy("feed", "batch").count()
-    got = (back.join(chosen.withColumnRenamed("batch", "_live")
-                     .withColumnRenamed("archive_name", "batch"), ["feed", "batch"])
-           .groupBy("feed", F.col("_live").alias("batch")).count())
-    mismatched = want.join(got, ["feed", "batch", "count"], "left_anti").union(
-        got.join(want, ["feed", "batch", "count"], "left_anti"))
-    if not mismatched.isEmpty():
-        raise RuntimeError("archive copy incomplete; live files kept")
-    moved = chosen.select("feed", F.col("batch").alias("name"), F.lit(area).alias("area"))
-    kept = listing.join(moved, ["area", "feed", "name"], "left_anti")
-    added = (listing.where(F.col("area") == area)
-             .join(chosen.withColumnRenamed("batch", "name"), ["feed", "name"])
-             .withColumn("area", F.lit(zones.ARCHIVE_OF[area]))
-             .withColumn("name", F.col("archive_name")).drop("archive_name"))
-    return kept.unionByName(added.select(*kept.columns))
-
-
-def apply_purge(plan: DataFrame, listing: DataFrame) -> DataFrame:
-    """The listing without the purged raw files; every other file stays listed."""
-    gone = plan.select("feed", F.col("batch").alias("name"), F.lit(zones.RAW).alias("area"))
-    return listing.join(gone, ["area", "feed", "name"], "left_anti")
+    listing = areas.listing()
+    pending = zones.pending_batches(listing).join(batch_files(areas.spark, areas.path(zones.RAW)), ["feed", "batch"], "left_semi")
+    enriched = enrich_trips(read_listed(areas.spark, areas.path(zones.RAW), pending.checkpoint()))
+    areas.write(zones.PROCESSED, enriched, PROCESSED_COLUMNS)
+    written = areas.listing().join(listing, ["area", "feed", "name"], "left_anti").withColumn("written", F.lit(True)).checkpoint()
+    archived = reduce(DataFrame.unionAll, [
+        archive_area(areas, area, run_ts).select(F.lit(zones.ARCHIVE_OF[area]).alias("area"), "feed", F.col("archive_name").alias("name"),
+                                                 F.lit(True).alias("archived")) for area in (zones.PROCESSED, zones.RAW)])
+    change = F.when(F.col("archived"), "archived").when(F.col("written"), "written").otherwise("kept")
+    key = ["area", "feed", "name"]
+    return with_lines(areas).join(written, key, "left").join(archived, key, "left").select(*key, "lines", change.alias("change"))
+
+
+def with_lines(areas: StagedAreas) -> DataFrame:
+    """Every file of the areas with its number of data lines."""
+    counts = reduce(DataFrame.unionAll, [
+        data_lines(areas, area).groupBy("feed", "batch").count().select(
+            F.lit(area).alias("area"), "feed", F.col("batch").alias("name"), F.col("count").alias("lines")) for area in areas.names])
+    return areas.listing().join(counts, ["area", "feed", "name"], "left").withColumn("lines", F.coalesce("lines", F.lit(0)))

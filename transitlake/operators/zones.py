@@ -129,6 +129,19 @@ def archive_plan(listing: DataFrame, area: str, run_ts: str = DEFAULT_RUN_TS) ->
                                                       F.col("name")).alias("archive_name"))
 
 
+def restore_plan(listing: DataFrame) -> DataFrame:
+    """The archived files that can return to their live areas, with their new area and name.
+
+    Per feed and batch the last archived name counts, unless the live area lists the batch.
+    """
+    live_of = F.create_map(*[F.lit(x) for live, archive in ARCHIVE_OF.items() for x in (archive, live)])
+    archived = listing.where(F.col("area").isin(*ARCHIVE_OF.values()) & F.col("name").startswith("archive_")).select(
+        "area", "feed", "name", live_of[F.col("area")].alias("new_area"), archived_batch(F.col("name")).alias("new_name"))
+    last = archived.groupBy("area", "feed", "new_area", "new_name").agg(F.max("name").alias("name"))
+    held = listing.select(F.col("area").alias("new_area"), "feed", F.col("name").alias("new_name"))
+    return last.join(held, ["new_area", "feed", "new_name"], "left_anti").select("area", "feed", "name", "new_area", "new_name")
+
+
 EXPECTED_HEADER = RAW_COLUMNS
 
 
