@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from transitlake.session import build_session
 
-TABLES = ("trip_rows", "batch_periods", "zone_files", "weather_alerts")
+TABLES = ("trip_rows", "batch_periods", "zone_files", "weather_alerts", "vehicle_trips")
 
 
 @pytest.fixture(scope="session")

@@ -76,6 +76,12 @@ def enrich_batches(spark: SparkSession, raw_root: str, processed_root: str, batc
     return read_listed(spark, processed_root, batches, PROCESSED_SCHEMA, keep_unknown=keep_unknown)
 
 
+def write_enriched(spark: SparkSession, lines: DataFrame, processed_root: str) -> DataFrame:
+    """Enrich trip lines, write each of their batches to the processed area and return it as written."""
+    write_batches(enrich_trips(lines), processed_root)
+    return read_listed(spark, processed_root, lines.select("feed", "batch"), PROCESSED_SCHEMA)
+
+
 def enrich_by_header(spark: SparkSession, raw_root: str, processed_root: str,
                      multiline: bool = False) -> tuple[DataFrame, DataFrame]:
     """Enrich every raw file whatever its header layout, unknown columns included.

@@ -19,15 +19,29 @@ from transitlake.operators.enrich import with_clocks
 TRIP_KEY = ["feed", *RAW_COLUMNS]
 
 
+# What a table says of itself in the metadata of its column ``lines``.
+TRIPS = "trips"
+DISTINCT, TYPED = "distinct", "typed"
+
+
+def mark(trips: DataFrame, state: str) -> DataFrame:
+    """Note in a trips table that its trips are distinct, or typed as in the trip history as well."""
+    return trips.withMetadata("lines", {TRIPS: state})
+
+
+def _state(table: DataFrame) -> str | None:
+    return next((f.metadata.get(TRIPS) for f in table.schema.fields if f.name == "lines"), None)
+
+
 def distinct_trips(raw: DataFrame) -> DataFrame:
     """One row per trip with ``first_batch`` (smallest batch name) and ``lines``.
 
     A grouped aggregation with map-side combining: repeats and copies merge
     before the shuffle, so a line repeated many times costs one row per task.
-    The table that ``write_distinct_trips`` keeps passes as it is, so reports
-    can start from it in place of the raw lines.
+    The table that ``write_distinct_trips`` keeps is marked as distinct and
+    passes as it is, so reports can start from it in place of the raw lines.
     """
-    if {"first_batch", "lines"} <= set(raw.columns):
+    if _state(raw) == DISTINCT:
         return raw
     return raw.groupBy(*TRIP_KEY).agg(
         F.min("batch").alias("first_batch"), F.count(F.lit(1)).alias("lines"))
@@ -35,16 +49,26 @@ def distinct_trips(raw: DataFrame) -> DataFrame:
 
 def write_distinct_trips(raw: DataFrame, path: str) -> DataFrame:
     """Write the distinct trips once to a new Parquet table and return that table."""
-    distinct_trips(raw).write.parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    mark(distinct_trips(raw), DISTINCT).write.parquet(path)
+    return mark(raw.sparkSession.read.parquet(path), DISTINCT)
 
 
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Distinct trips with typed values and clean labels.
 
     Adds ``mode``, ``route``, ``departure_station`` and ``arrival_station``
-    (clean labels) beside the typed Date, Passengers and Delay.
+    (clean labels) beside the typed Date, Passengers and Delay. The trip history
+    has them already; its clocks are written out again from their minutes.
     """
+    if _state(raw) == TYPED:
+        def clock_text(minute: Column) -> Column:
+            return clock.format_clock(F.floor(minute / 60).cast("int"), F.pmod(minute, F.lit(60)))
+
+        return raw.select(
+            "feed", F.col("day").alias("Date"), F.col("passengers").alias("Passengers"), F.col("delay").alias("Delay"), "mode",
+            "route", F.col("from_station").alias("departure_station"), F.col("to_station").alias("arrival_station"),
+            clock_text(F.col("departure_minute")).alias("DepartureTime"),
+            clock_text(F.col("departure_minute") + F.col("elapsed_minutes")).alias("ArrivalTime"), "first_batch", "lines")
     return with_clean_labels(cast_trips(distinct_trips(raw)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import clock, labels
 from transitlake.functions.casting import cast_trips as _cast
-from transitlake.operators import (enrich, graph, learning, lifecycle, periods, reports,
+from transitlake.operators import (enrich, graph, history, journeys, learning, lifecycle, periods, reports,
                                    sketches, trips, weather, zones)
 from transitlake.session import load_table, run_folder
 
@@ -33,6 +33,12 @@ def _periods(spark: SparkSession, folder: str) -> DataFrame:
 # Typing and enrichment -------------------------------------------------------
 
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich every trip line and write its batch to a new processed area; return what was written."""
+    return lifecycle.write_enriched(spark, _trips(spark, folder), run_folder(spark, "enriched") + "/processed")
+
+
+def attach_route_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip line enriched, with the statistics of its route in its batch; nothing is written."""
     return enrich.enrich_trips(_trips(spark, folder))
 
 
@@ -284,6 +290,37 @@ def delay_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delay_anomaly_days(_trips(spark, folder))
 
 
+def trip_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every batch into a new trip history, in two loads as if they were delivered apart."""
+    lines, root = _trips(spark, folder), run_folder(spark, "history")
+    half = F.pmod(F.xxhash64("feed", "batch"), F.lit(2))
+    for n in (0, 1):
+        history.load_batches(spark, root, lines.where(half == n))
+    return history.read_history(spark, root)
+
+
+# Movements in time -------------------------------------------------------------
+
+def network_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.network_peak_load(_trips(spark, folder))
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.missed_connections(_trips(spark, folder))
+
+
+def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.disruption_episodes(_trips(spark, folder))
+
+
+def station_dwell_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.station_dwell_pairs(load_table(spark, folder, "vehicle_trips"))
+
+
+def month_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.month_restatement(_trips(spark, folder))
+
+
 # Sketches and samples --------------------------------------------------------
 
 def approx_distinct_station_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ REFERENCE_SQL = {
     "delay_category_distribution": "operators",
     "delay_histogram": "operators",
     "derive_trip_columns": "operators",
+    "disruption_episodes": "operators",
     "duplicate_file_detection": "operators",
     "elapsed_clock": "operators",
     "enrich_trips": "operators",
@@ -46,8 +47,11 @@ REFERENCE_SQL = {
     "journey_time_histogram": "operators",
     "late_batch_report": "operators",
     "late_trip_rows": "operators",
+    "missed_connections": "operators",
     "mode_share_monthly": "operators",
+    "month_restatement": "operators",
     "monthly_route_trend": "operators",
+    "network_peak_load": "operators",
     "night_departures": "operators",
     "normalize_arrival": "functions",
     "out_of_order_files": "operators",
@@ -77,7 +81,9 @@ REFERENCE_SQL = {
     "short_turnarounds": "operators",
     "station_activity": "operators",
     "station_delay_hotspots": "operators",
+    "station_dwell_pairs": "operators",
     "station_pair_flows": "operators",
+    "trip_history": "operators",
     "true_elapsed_time": "operators",
     "validate_trips": "operators",
     "validation_counts": "operators",
