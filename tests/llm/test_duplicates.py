@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from transitlake.llm.components import connected_components
-from transitlake.llm.lines import LineRuns, drop_repeated_lines
+from transitlake.llm.lines import HASHES, LineRuns, drop_repeated_lines
 from transitlake.llm.simhash import ShardTrees, near_duplicate_groups, near_fingerprints, text_fingerprint
 from transitlake.llm.vectors import near_vectors
 
@@ -144,3 +144,12 @@ def test_one_row_of_each_group_stays(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
     assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted([(None, a), (7, b), (None, c), (7, d)], key=str)
+
+
+def test_each_line_is_in_one_run_and_later_batches_only_repeat_it(spark):
+    runs = LineRuns(fan=2)
+    for docs in ([(1, b"a"), (2, b"a"), (2, b"b")], [(3, b"a"), (3, b"c")], [(4, b"c"), (4, b"a"), (4, b"a")], [(5, b"d")]):
+        runs.add(spark.createDataFrame(docs, HASHES))
+    held = [bytes(r["line"]) for run in runs.runs() for r in run.collect()]
+    assert sorted(held) == [b"a", b"b", b"c", b"d"] and len(runs.runs()) == 1
+    assert {(bytes(r["line"]), r["documents"], r["last"]) for r in runs.frequent(2).collect()} == {(b"a", 4, 4), (b"c", 2, 4)}

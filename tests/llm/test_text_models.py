@@ -168,3 +168,16 @@ def test_windows_cover_a_long_stretch():
     rows, starts = pii.windows(np.arange(150) % 12)
     assert rows.shape == (len(starts), pii.WINDOW) and starts[-1] + pii.WINDOW >= 150
     assert (rows[1] == (np.arange(32, 96) % 12)).all()
+
+
+def test_cards_side_by_side_are_both_masked(spark):
+    """The pattern takes two numbers with a blank between for one; numbers that are no cards stay."""
+    def card(n: int) -> str:
+        # Made up for the test: fifteen digits and the check digit that fits.
+        return next(c for c in (f"{4 * 10**14 + n * 7919:015d}{d}" for d in range(10)) if pii.valid(2, c))
+
+    texts = [f"paid with {card(n)} in the shop at noon {n}" for n in range(300)] + [f"in the year 19{n:02d} it rained" for n in range(99)]
+    texts += [f"cards {card(900)} {card(901)} were lost", "the sum of 1234567890123456 1234567890123456 was wrong"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r[0] for r in frame.orderBy("doc_id").select(pii.masked_text(F.col("text"), pii.fit_tagger(frame), frame)).collect()]
+    assert found[-2:] == ["cards <card> <card> were lost", texts[-1]]

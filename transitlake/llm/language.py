@@ -133,15 +133,18 @@ class TextScorer:
 
 
 def fit_languages(labelled: DataFrame, documents: int = 3000, words: int = 10_000) -> LanguageModel:
-    """Learn from at most ``documents`` texts and ``words`` frequent words of each language.
+    """Learn from about ``documents`` texts at most and ``words`` frequent words of each language.
 
     ``labelled`` needs ``doc_id``, ``text`` and ``lang``; rows with a null text
-    or language are left out. The texts are chosen by a hash of their ids.
+    or language are left out. The texts are chosen by a hash of their ids, at a
+    rate that follows from the number of texts of each language.
     """
     known = labelled.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents)
-    texts = known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", "text")
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        return LanguageModel([])
+    share = F.create_map(*[F.lit(v) for lang, count in sizes for v in (lang, documents / count)])[F.col("lang")]
+    texts = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < share).select("lang", "text")
     counts = texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

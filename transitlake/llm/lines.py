@@ -1,16 +1,17 @@
 """Removal of lines that repeat across documents, with levelled sorted runs.
 
-Documents arrive in batches. Every batch adds one run: its line hashes in
-order, each with the number of documents that hold it and the last of them.
-When a level holds enough runs, they are merged into one run of the next
-level, so that a corpus of many batches is read in few runs. A batch is then
-cleaned against the runs: a line that too many documents hold stays only in
-the last of them.
+Documents arrive in batches. The line hashes of a new batch meet those of all
+runs in a merge join. Those that no run holds become a run of their own, in
+order, each with its number of documents and the last of them; the others are
+noted as repeats. When a level holds enough runs, they are merged into one run
+of the next level, so that a corpus of many batches is read in few runs. At the
+end, a line that too many documents hold stays only in the last of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -44,11 +45,19 @@ def _hash_lines(least: int):
 
 
 class LineRuns:
-    """Sorted runs of (line, documents, last document) on levels; ``fan`` runs are merged into one."""
+    """Sorted runs of (line, documents, last document) on levels; ``fan`` runs are merged into one.
+
+    A line is in one run only, that of the batch which brought it first. What
+    later batches add to it is in ``repeats``.
+    """
 
     def __init__(self, fan: int = 4):
         self.fan = fan
         self.levels: list[list[DataFrame]] = []
+        self.repeats: list[DataFrame] = []
+
+    def runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
@@ -60,7 +69,13 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Add a batch of (doc_id, line) rows, whose documents no other batch holds."""
         once = lines.distinct().groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last"))
-        self._put(once, 0)
+        if not self.runs():
+            self._put(once, 0)
+            return
+        held = reduce(DataFrame.union, [run.select("line") for run in self.runs()]).withColumn("held", F.lit(True))
+        met = settled(once.join(held.hint("merge"), "line", "left"), "met-lines")
+        self.repeats.append(met.where("held").drop("held"))
+        self._put(met.where("held is null").drop("held"), 0)
 
     def _put(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -71,8 +86,8 @@ class LineRuns:
             self._put(self._merged(runs), level + 1)
 
     def frequent(self, least: int) -> DataFrame:
-        """Lines that ``least`` documents or more hold, over all runs."""
-        return self._merged([run for level in self.levels for run in level]).where(F.col("documents") >= least)
+        """Lines that ``least`` documents or more hold, over all batches."""
+        return self._merged(self.runs() + self.repeats).where(F.col("documents") >= least)
 
 
 def _kept(least: int):

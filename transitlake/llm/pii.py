@@ -254,11 +254,40 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
                 while tags[stop] == tags[start] + 1:
                     stop += 1
                 kind, a, b = int(tags[start] - 1) // 2, begin + int(start), begin + int(stop)
-                if valid(kind, texts[n][a:b]) and not (texts[n][a - 1:a] + texts[n][b:b + 1]).isalnum():
-                    result[n].append((kind, a, b))
+                if not (texts[n][a - 1:a] + texts[n][b:b + 1]).isalnum():
+                    result[n] += valid_parts(kind, texts[n], a, b)
+                    if kind == 2:  # the numbers beside a card belong to the same list
+                        for run in _card.finditer(texts[n], begin, end):
+                            if run.start() < b and run.end() > a:
+                                result[n] += [p for p in valid_parts(2, texts[n], *run.span()) if apart(p, result[n])]
     return result
 
 
+def apart(span: Span, others: list[Span]) -> bool:
+    """Whether a span overlaps none of the others."""
+    return all(span[2] <= s[1] or span[1] >= s[2] for s in others)
+
+
+def valid_parts(kind: int, text: str, begin: int, end: int) -> list[Span]:
+    """A tagged span if it passes its check, else the parts between its blanks and hyphens that do.
+
+    Numbers that stand side by side may be tagged as one. Parts are taken from
+    the left, each as long as possible.
+    """
+    if valid(kind, text[begin:end]):
+        return [(kind, begin, end)]
+    groups = [(begin + m.start(), begin + m.end()) for m in re.finditer("[^ -]+", text[begin:end])]
+    found, at = [], begin
+    for n, (a, _) in enumerate(groups):
+        if a >= at and kind == 2:
+            for _, b in reversed(groups[n:n + 19]):
+                if valid(kind, text[a:b]):
+                    found.append((kind, a, b))
+                    at = b
+                    break
+    return found
+
+
 def _portions(rows: list[np.ndarray], size: int = 2048) -> Iterator[np.ndarray]:
     together = np.concatenate(rows)
     for at in range(0, len(together), size):
@@ -269,7 +298,7 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span],
     """Pattern spans of every text, and the tagger's that overlap none of them; both sorted."""
     base = [sorted(base_spans(t)) for t in texts]
     more = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
-    return [(b, sorted(s for s in m if all(s[2] <= x[1] or s[1] >= x[2] for x in b))) for b, m in zip(base, more)]
+    return [(b, sorted(s for s in m if apart(s, b))) for b, m in zip(base, more)]
 
 
 def regrouped(text: str, spans: list[Span], rng: random.Random) -> tuple[str, list[Span]]:
@@ -292,6 +321,26 @@ def regrouped(text: str, spans: list[Span], rng: random.Random) -> tuple[str, li
     return "".join([*parts, text[at:]]), moved
 
 
+def side_by_side(text: str, spans: list[Span], rng: random.Random) -> tuple[str, list[Span]]:
+    """A copy in which another card follows each card after one blank or hyphen, and the spans there.
+
+    The pattern takes such a pair for one number that is too long.
+    """
+    parts, moved, at, shift = [], [], 0, 0
+    for kind, a, b in sorted(spans, key=lambda s: s[1]):
+        if a < at:
+            continue
+        moved.append((kind, a + shift, b + shift))
+        parts.append(text[at:b])
+        at = b
+        if kind == 2:
+            other = "".join(str(rng.randrange(10)) if c.isdigit() else c for c in text[a:b])
+            parts.append(rng.choice(" -") + other)
+            shift += len(other) + 1
+            moved.append((kind, b + shift - len(other), b + shift))
+    return "".join([*parts, text[at:]]), moved
+
+
 def _examples(most: int):
     """Stretches of texts with the patterns' spans as labels: of each kind, and of those without, ``most`` a task.
 
@@ -334,8 +383,9 @@ def fit_tagger(documents: DataFrame, examples: int = 500) -> Tagger | None:
 
     The patterns label the stretches. Up to ``examples`` distinct ones of each
     kind, and as many without personal data, are chosen by a hash. Each also
-    serves in a rewritten form (other separators, no leading plus), so that the
-    tagger learns numbers that the patterns do not know. None without a
+    serves in rewritten forms (other separators, no leading plus, two cards side
+    by side), so that the tagger learns numbers that the patterns do not know.
+    Stretches of over ``WINDOW`` characters are left out. None without a
     labelled span.
     """
     some = documents.select(F.col("text").cast("string")).where(F.col("text").rlike("[0-9@]"))
@@ -346,7 +396,10 @@ def fit_tagger(documents: DataFrame, examples: int = 500) -> Tagger | None:
     rng, x, y = random.Random(3), [], []
     for text, flat in rows:
         spans = [tuple(flat[i:i + 3]) for i in range(0, len(flat), 3)]
-        for text_now, spans_now in ((text, spans), regrouped(text, spans, rng)):
+        forms = [(text, spans), regrouped(text, spans, rng)]
+        if any(kind == 2 and not {" ", "-"} & set(text[a:b]) for kind, a, b in spans):
+            forms.append(side_by_side(text, spans, rng))
+        for text_now, spans_now in forms:
             if len(text_now) > WINDOW:
                 continue
             tags, row = np.zeros(WINDOW, int), np.full(WINDOW, PAD)

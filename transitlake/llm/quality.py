@@ -153,8 +153,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, risk: float = 0.01, e
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang`` (the stratum; null is
     one of its own), ``labels`` needs ``doc_id`` and ``quality`` (0 or 1; rows
-    one of its own), ``labels`` needs ``doc_id`` and ``quality`` (0 or 1; rows
-    with a null count for nothing). Each group of strata is scored by a
+    with a null count for nothing, and repeated ids once, as poor if one row says so). Each group of strata is scored by a
     classifier fitted on the labelled documents of all other groups, about
     ``fit_rows`` of each at most, chosen by a hash of the id; its own choose the
     cutoffs. A group with over two thirds of the labels, or without both classes
@@ -169,8 +168,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame, risk: float = 0.01, e
     rows = settled(rows.select("doc_id", "stratum", "c.*"), "text-counts")
     rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (
         100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    known = rows.where("not base_failed").join(
-        labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("y")), "doc_id")
+    once = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("y"))
+    known = rows.where("not base_failed").join(once, "doc_id").dropDuplicates(["doc_id"])
     known = settled(known.withColumn("side", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2))), "labelled-counts")
     sizes = {r["stratum"]: r["count"] for r in known.groupBy("stratum").count().collect()}
     groups = dealt_strata(sizes)
