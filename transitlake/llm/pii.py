@@ -257,12 +257,18 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
                 if not (texts[n][a - 1:a] + texts[n][b:b + 1]).isalnum():
                     result[n] += valid_parts(kind, texts[n], a, b)
                     if kind == 2:  # the numbers beside a card belong to the same list
-                        for run in _card.finditer(texts[n], begin, end):
+                        for run in _card.finditer(texts[n], max(begin, a - WINDOW), min(end, b + WINDOW)):
                             if run.start() < b and run.end() > a:
-                                result[n] += [p for p in valid_parts(2, texts[n], *run.span()) if apart(p, result[n])]
+                                result[n] += [p for p in valid_parts(2, texts[n], *run.span())
+                                              if apart(p, result[n][-WINDOW:]) and not _cut(texts[n], p)]
     return result
 
 
+def _cut(text: str, span: Span) -> bool:
+    """Whether a digit right before or after a span shows that it is part of a longer number."""
+    return text[span[1] - 1:span[1]].isdigit() or text[span[2]:span[2] + 1].isdigit()
+
+
 def apart(span: Span, others: list[Span]) -> bool:
     """Whether a span overlaps none of the others."""
     return all(span[2] <= s[1] or span[1] >= s[2] for s in others)
