@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from transitlake.functions import clock, labels
 from transitlake.functions.casting import cast_trips as _cast
-from transitlake.operators import (enrich, graph, history, journeys, learning, lifecycle, periods, reports,
-                                   sketches, trips, weather, zones)
+from transitlake.operators import (catalogue, enrich, graph, history, journeys, learning, lifecycle, periods, reports,
+                                   route_effects, sketches, trips, weather, zones)
 from transitlake.session import load_table, run_folder
 
 
@@ -313,6 +313,10 @@ def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.disruption_episodes(_trips(spark, folder))
 
 
+def fleet_requirement(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.fleet_requirement(_trips(spark, folder))
+
+
 def station_dwell_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.station_dwell_pairs(load_table(spark, folder, "vehicle_trips"))
 
@@ -364,6 +368,15 @@ def delay_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return learning.delay_prediction(_trips(spark, folder), _alerts(spark, folder))
 
 
+def delay_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the training table of delay models to a new folder."""
+    return learning.delay_features(_trips(spark, folder), _alerts(spark, folder), run_folder(spark, "delay-features"))
+
+
+def fair_route_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return route_effects.fair_route_delay(_trips(spark, folder))
+
+
 def passenger_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return learning.passenger_demand_forecast(_trips(spark, folder))
 
@@ -523,6 +536,15 @@ def write_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
                                        run_folder(spark, "raw") + "/raw")
 
 
+# Catalogue ----------------------------------------------------------------------
+
+def data_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe every column of the source tables in a new catalogue table."""
+    names = ("trip_rows", "batch_periods", "zone_files", "weather_alerts", "vehicle_trips")
+    return catalogue.write_catalogue({name: load_table(spark, folder, name) for name in names},
+                                     run_folder(spark, "catalogue"))
+
+
 # Keyed tables ----------------------------------------------------------------------
 
 def feed_month_kpis(spark: SparkSession, folder: str) -> DataFrame:

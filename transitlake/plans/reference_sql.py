@@ -24,6 +24,7 @@ REFERENCE_SQL = {
     "completed_batches": "operators",
     "congestion_rollup": "operators",
     "daily_route_delay": "operators",
+    "data_catalogue": "operators",
     "data_quality_report": "operators",
     "date_hierarchy": "operators",
     "dedup_trips": "operators",
@@ -31,6 +32,7 @@ REFERENCE_SQL = {
     "delay_by_weekday": "operators",
     "delay_category": "operators",
     "delay_category_distribution": "operators",
+    "delay_features": "operators",
     "delay_histogram": "operators",
     "derive_trip_columns": "operators",
     "disruption_episodes": "operators",
@@ -41,6 +43,7 @@ REFERENCE_SQL = {
     "feed_month_kpis": "operators",
     "feed_overview": "operators",
     "flag_weather_trips": "operators",
+    "fleet_requirement": "operators",
     "format_clock": "operators",
     "header_check": "operators",
     "hourly_load_profile": "operators",
