@@ -71,9 +71,11 @@ def test_near_fingerprints_connect_as_all_pairs_do(spark):
                 p ^= 1 << rng.randrange(64)
             prints.add(p)
     signed = {p: p - 2**64 if p >= 2**63 else p for p in prints}
-    links = near_fingerprints(spark.createDataFrame([(s,) for s in signed.values()], "p long"), 3).collect()
     near = [(signed[a], signed[b]) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3]
-    assert components(signed.values(), [(r["a"], r["b"]) for r in links]) == components(signed.values(), near)
+    frame = spark.createDataFrame([(s,) for s in signed.values()], "p long")
+    for crowd in (100_000, 3):  # with 3, most shards that hold near fingerprints are split
+        links = near_fingerprints(frame, 3, crowd).collect()
+        assert components(signed.values(), [(r["a"], r["b"]) for r in links]) == components(signed.values(), near)
 
 
 def test_groups_of_odd_documents(spark):

@@ -26,6 +26,8 @@ from transitlake.llm.storage import by_slices, release, settled
 HASHES = 8192
 #: Searches that walk the trees together.
 SEARCHES = 16384
+#: Fingerprints in a shard from which it is split.
+CROWD = 100_000
 
 
 def text_fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -138,12 +140,27 @@ def _shard_links(radius: int):
     return links
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
+def _split_crowded(rows: DataFrame, radius: int, crowd: int) -> DataFrame:
+    """Deal shards of more than ``crowd`` fingerprints again, so that no task holds one whole.
+
+    With every bit dealt in turn to radius + 1 masks, near fingerprints agree on all
+    bits of one mask at least, so they still meet. Other shards stay as they are.
+    """
+    crowded = rows.groupBy("shard").count().where(F.col("count") > crowd).select("shard", F.lit(True).alias("crowded"))
+    masks = [sum(1 << bit for bit in range(i, 64, radius + 1)) for i in range(radius + 1)]
+    again = F.array(*[F.xxhash64("shard", F.lit(i), F.col("print").bitwiseAND(mask - (mask >> 63 << 64)))
+                      for i, mask in enumerate(masks)])
+    keys = F.when(F.col("crowded"), again).otherwise(F.array(F.xxhash64("shard")))
+    return rows.join(crowded, "shard", "left").select(F.explode(keys).alias("shard"), "print")
+
+
+def near_fingerprints(prints: DataFrame, radius: int = 3, crowd: int = CROWD) -> DataFrame:
     """Links that connect all distinct fingerprints within ``radius`` bits: columns ``a`` and ``b``.
 
     ``prints`` has one column of distinct signed 64-bit fingerprints. With the
     64 bits cut into radius + 2 blocks, near fingerprints agree on two blocks
-    at least, so they meet in the shard of one such pair.
+    at least, so they meet in the shard of one such pair. Shards of more than
+    ``crowd`` fingerprints are split.
     """
     blocks = radius + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -156,7 +173,7 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
         F.lit(n << (2 * widest)) + F.shiftleft(part[i], widest) + part[j]
         for n, (i, j) in enumerate(pairs)])
     rows = prints.select(F.explode(shards).alias("shard"), value.alias("print"))
-    rows = rows.repartition("shard").sortWithinPartitions("shard")
+    rows = _split_crowded(rows, radius, crowd).repartition("shard").sortWithinPartitions("shard")
     return rows.mapInArrow(_shard_links(radius), "a long, b long").distinct()
 
 
