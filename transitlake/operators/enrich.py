@@ -171,7 +171,8 @@ def merge_route_stats(spark, table_root: str, raw: DataFrame) -> DataFrame:
     Every (feed, batch) present in ``raw`` loses all its earlier rows and
     gets its current statistics, so a route that vanished from a re-merged
     batch leaves the table; other batches are untouched. Each call writes
-    one new complete table version, so a merge is atomic.
+    one new table version with the groups of its batch names only, so a merge
+    is atomic.
     """
     batches = raw.select(*BATCH_KEY).distinct()
-    return tables.upsert(spark, table_root, route_batch_stats(raw), BATCH_KEY, replaced=batches)
+    return tables.upsert(spark, table_root, route_batch_stats(raw), BATCH_KEY, replaced=batches, group_by=["batch"])

@@ -316,4 +316,4 @@ def delay_anomaly_days(raw: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def upsert_feed_month_kpis(spark, table_root: str, raw: DataFrame) -> DataFrame:
     """Upsert the KPIs of ``raw`` into the KPI table keyed by (feed, month)."""
-    return tables.upsert(spark, table_root, feed_month_kpis(raw), ["feed", "month"])
+    return tables.upsert(spark, table_root, feed_month_kpis(raw), ["feed", "month"], group_by=["month"])

@@ -193,38 +193,31 @@ def _line_counts(raw: DataFrame) -> DataFrame:
 def duplicate_file_detection(raw: DataFrame) -> DataFrame:
     """Batches of a feed holding exactly the same lines as a smaller-named batch.
 
-    Each batch gets an order-independent fingerprint (XOR of two 64-bit
-    hashes of its distinct lines with their repeat counts), plus its line and
-    distinct-line counts. Batches sharing a fingerprint are then verified
-    line by line against the smallest-named one, so a hash collision can
-    never report a false copy.
+    Each batch gets a fingerprint that does not depend on the order of its
+    lines: their number, and the sums of both halves of two 64-bit hashes of
+    each line, which fit a long for up to two billion lines. This takes one row
+    per batch through the shuffle. Only batches that share a fingerprint are
+    then compared line by line with the smallest-named one, so a hash
+    collision can never report a false copy.
     """
-    per_line = _line_counts(raw)
-    h1 = F.xxhash64(_line_hash("a"), F.col("n"))
-    h2 = F.xxhash64(_line_hash("b"), F.col("n"))
-    prints = per_line.groupBy("feed", "batch").agg(
-        F.bit_xor(h1).alias("fp1"), F.bit_xor(h2).alias("fp2"),
-        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
-    sig = ["feed", "fp1", "fp2", "lines", "distinct_lines"]
+    hashed = raw.select("feed", "batch", _line_hash("a").alias("a"), _line_hash("b").alias("b"))
+    halves = [half for h in ("a", "b") for half in (F.shiftrightunsigned(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    prints = hashed.groupBy("feed", "batch").agg(
+        *[F.sum(half).alias(f"print_{n}") for n, half in enumerate(halves)], F.count(F.lit(1)).alias("lines"))
+    sig = [c for c in prints.columns if c != "batch"]
     firsts = prints.groupBy(*sig).agg(F.min("batch").alias("duplicate_of"))
-    candidates = prints.join(firsts, sig).where(F.col("batch") != F.col("duplicate_of"))
-    # Only candidate batches and the batches they may copy are compared line
-    # by line. The candidate list has one row per batch, so the lines are
-    # filtered to those batches before they are grouped and shuffled again;
-    # the full per-line grouping above runs once.
+    candidates = prints.join(firsts, sig).where(F.col("batch") != F.col("duplicate_of")).select(
+        "feed", "batch", "duplicate_of", "lines")
     originals = candidates.select("feed", F.col("duplicate_of").alias("batch")).distinct()
-    mine = _line_counts(raw.join(candidates.select("feed", "batch"), ["feed", "batch"],
-                                 "left_semi")).join(
-        candidates.select("feed", "batch", "duplicate_of"), ["feed", "batch"])
-    theirs = (_line_counts(raw.join(originals, ["feed", "batch"], "left_semi"))
-              .select("feed", F.col("batch").alias("duplicate_of"), *RAW_COLUMNS,
-                      F.col("n").alias("n_other")))
-    on = [mine["feed"] == theirs["feed"], mine["duplicate_of"] == theirs["duplicate_of"],
-          mine["n"] == theirs["n_other"]]
-    on += [mine[c].eqNullSafe(theirs[c]) for c in RAW_COLUMNS]
-    matched = (mine.join(theirs, on, "left_semi")
-               .groupBy("feed", "batch").agg(F.count(F.lit(1)).alias("matched")))
-    return (candidates.join(matched, ["feed", "batch"])
+    mine = _line_counts(raw.join(candidates.select("feed", "batch"), ["feed", "batch"], "left_semi")).join(
+        candidates, ["feed", "batch"])
+    theirs = _line_counts(raw.join(originals, ["feed", "batch"], "left_semi"))
+    theirs = theirs.select(*[F.col(c).alias(f"_{c}") for c in theirs.columns])
+    on = [F.col("feed") == F.col("_feed"), F.col("duplicate_of") == F.col("_batch"), F.col("n") == F.col("_n")]
+    on += [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RAW_COLUMNS]
+    # As many lines on both sides, and each of these found as often there: nothing else can be there.
+    return (mine.join(theirs, on, "left").groupBy("feed", "batch", "duplicate_of", "lines")
+            .agg(F.count(F.lit(1)).alias("distinct_lines"), F.count("_n").alias("matched"))
             .where(F.col("matched") == F.col("distinct_lines"))
             .select("feed", "batch", "duplicate_of", "lines"))
 

@@ -378,7 +378,7 @@ def fair_route_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passenger_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return learning.passenger_demand_forecast(_trips(spark, folder))
+    return learning.passenger_demand_forecast(_trips(spark, folder), _periods(spark, folder))
 
 
 # Weather ---------------------------------------------------------------------

@@ -85,6 +85,20 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query with RocksDB state; it takes the session's settings as they are when it starts."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        return _start(writer, trigger)
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
 # Running totals ------------------------------------------------------------------
 
 ROUTE_TOTALS_SCHEMA = ("feed string, route string, lines bigint, total_delay bigint, "
@@ -115,7 +129,7 @@ def route_totals(lines: DataFrame, table_root: str, checkpoint: str,
     totals = route_totals_rows(lines)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        tables.upsert(batch.sparkSession, table_root, batch, ["feed", "route"])
+        tables.upsert(batch.sparkSession, table_root, batch, ["feed", "route"], group_by=["feed"])
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -133,13 +147,14 @@ def dedup_trips(lines: DataFrame, sink: str, checkpoint: str,
     """Let each distinct trip (feed plus the nine raw values) through once.
 
     The seen trips are the state of ``dropDuplicates``, spread over the
-    shuffle partitions by a hash of the whole trip, so no key is hot. The
-    file sink commits each micro-batch exactly once.
+    shuffle partitions by a hash of the whole trip, so no key is hot. They lie
+    on the executors' disks and in the checkpoint, since they grow with the
+    stream. The file sink commits each micro-batch exactly once.
     """
     first = lines.select(*TRIP_KEY).dropDuplicates(TRIP_KEY)
     writer = (first.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
-    return _start(writer, trigger)
+    return _start_with_state_on_disk(lines.sparkSession, writer, trigger)
 
 
 # Event-time windows --------------------------------------------------------------
