@@ -98,3 +98,43 @@ def test_a_raw_batch_is_one_file_named_as_the_batch(spark, tmp_path):
     assert [p.name for p in sorted((tmp_path / "raw").rglob("*")) if not p.name.startswith(".")] == ["f", "data-01.csv", "data-02.csv"]
     assert (tmp_path / "raw" / "f" / "data-01.csv").read_text() == before
     assert (tmp_path / "raw" / "f" / "data-02.csv").read_text() == f"{HEADER}\n{LINE}\n"
+
+
+def _enriched(spark, root):
+    done = lifecycle.read_listed(spark, root, areas.batch_files(spark, root), lifecycle.PROCESSED_SCHEMA)
+    return sorted((r["batch"], r["Passengers"]) for r in done.collect())
+
+
+def test_a_stopped_stream_goes_on_with_the_waiting_files(spark, tmp_path):
+    (tmp_path / "raw" / "f").mkdir(parents=True)
+    for n in range(5):
+        (tmp_path / "raw" / "f" / f"data-{n}.csv").write_text(f"{HEADER}\n{LINE}\n")
+    done = str(tmp_path / "processed")
+    where = (spark, str(tmp_path / "raw"), done, str(tmp_path / "checkpoint"))
+    first = trip_streams.enrich_stream(*where, max_files=2, trigger={"processingTime": "1 day"})
+    while not first.lastProgress:
+        first.awaitTermination(1)
+    first.stop()
+    before = _enriched(spark, done)
+    assert len(before) == 2
+    trip_streams.enrich_stream(*where, max_files=2).awaitTermination()
+    assert _enriched(spark, done) == [(f"data-{n}.csv", 77) for n in range(5)]
+
+
+def test_reprocessing_a_batch_leaves_its_neighbours(spark, tmp_path):
+    (tmp_path / "raw" / "f").mkdir(parents=True)
+    for n in range(3):
+        (tmp_path / "raw" / "f" / f"data-{n}.csv").write_text(f"{HEADER}\n{LINE}\n")
+    raw, done = str(tmp_path / "raw"), str(tmp_path / "processed")
+    lifecycle.process_pending(spark, raw, done)
+
+    def neighbours():
+        return {(str(p), p.stat().st_mtime_ns) for p in (tmp_path / "processed").rglob("part-*") if "data-1" not in str(p)}
+
+    before = neighbours()
+    for n in range(3):  # All raw files change, one of them is reprocessed.
+        (tmp_path / "raw" / "f" / f"data-{n}.csv").write_text(f"{HEADER}\n{LINE.replace('77', '78')}\n")
+    chosen = spark.createDataFrame([("f", "data-1.csv")], "feed string, batch string")
+    assert [r["Passengers"] for r in lifecycle.reprocess_batches(spark, raw, done, chosen).collect()] == [78]
+    assert len(before) == 2 and neighbours() == before
+    assert _enriched(spark, done) == [("data-0.csv", 77), ("data-1.csv", 78), ("data-2.csv", 77)]
