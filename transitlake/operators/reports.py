@@ -1,7 +1,7 @@
 """Reports over distinct trips: daily, monthly, station, histogram and top-k views.
 
 Every report starts from :func:`typed_trips` (each distinct trip once, typed
-values, clean labels) and aggregates with map-side combining. Windows run
+values, clean labels) and sums them in each task before the shuffle. Windows run
 only over already-aggregated rows (days of a route, stations of a feed), so
 no window partition ever holds raw lines of a hot key.
 """
@@ -69,20 +69,20 @@ def _departure_side(trips: DataFrame) -> DataFrame:
 
 
 def station_activity(raw: DataFrame) -> DataFrame:
-    """Per station: trips and passengers departing and arriving."""
-    trips = typed_trips(raw)
-    dep = _departure_side(trips)
-    arr = (trips.where(F.col("arrival_station").isNotNull())
-           .groupBy("feed", F.col("arrival_station").alias("station"))
-           .agg(_count().alias("arrivals"),
-                F.coalesce(F.sum("Passengers"), F.lit(0)).cast("bigint").alias("alightings")))
-    both = dep.join(arr, ["feed", "station"], "full")
-    zero = F.lit(0).cast("bigint")
-    return both.select("feed", "station",
-                       F.coalesce("departures", zero).alias("departures"),
-                       F.coalesce("arrivals", zero).alias("arrivals"),
-                       F.coalesce("boardings", zero).alias("boardings"),
-                       F.coalesce("alightings", zero).alias("alightings"))
+    """Per station: trips and passengers departing and arriving.
+
+    Each trip gives one row for either end, so that the trips are made distinct only once.
+    """
+    people, none = F.coalesce("Passengers", F.lit(0)).cast("bigint"), F.lit(0).cast("bigint")
+
+    def end(station: str, departures: int, boardings: Column, alightings: Column) -> Column:
+        return F.struct(F.col(station).alias("station"), F.lit(departures).alias("departures"), F.lit(1 - departures).alias("arrivals"),
+                        boardings.alias("boardings"), alightings.alias("alightings"))
+
+    ends = typed_trips(raw).select("feed", F.inline(F.array(
+        end("departure_station", 1, people, none), end("arrival_station", 0, none, people))))
+    return ends.where(F.col("station").isNotNull()).groupBy("feed", "station").agg(
+        *[F.sum(c).alias(c) for c in ("departures", "arrivals", "boardings", "alightings")])
 
 
 def busiest_stations_top_k(raw: DataFrame, k: int = 10) -> DataFrame:

@@ -36,14 +36,15 @@ def _state(table: DataFrame) -> str | None:
 def distinct_trips(raw: DataFrame) -> DataFrame:
     """One row per trip with ``first_batch`` (smallest batch name) and ``lines``.
 
-    A grouped aggregation with map-side combining: repeats and copies merge
-    before the shuffle, so a line repeated many times costs one row per task.
+    Lines are dealt out by their whole text before they are grouped. Few of them
+    repeat, so grouping them once more before the shuffle would fill the memory
+    of every task, and spill it, without making fewer rows.
     The table that ``write_distinct_trips`` keeps is marked as distinct and
     passes as it is, so reports can start from it in place of the raw lines.
     """
     if _state(raw) == DISTINCT:
         return raw
-    return raw.groupBy(*TRIP_KEY).agg(
+    return raw.repartition(*TRIP_KEY).groupBy(*TRIP_KEY).agg(
         F.min("batch").alias("first_batch"), F.count(F.lit(1)).alias("lines"))
 
 
