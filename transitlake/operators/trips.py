@@ -224,21 +224,26 @@ def duplicate_file_detection(raw: DataFrame) -> DataFrame:
 
 
 def feed_overview(raw: DataFrame) -> DataFrame:
-    """One row per feed: batches, lines, trips, date range, routes and stations."""
+    """One row per feed: batches, lines, trips, date range, routes and stations.
+
+    Each trip gives a row for itself, its route and its two stations, which are
+    summed per name, so that the trips are made distinct only once.
+    """
     per_batch = raw.groupBy("feed", "batch").agg(F.count(F.lit(1)).alias("n"))
     volume = per_batch.groupBy("feed").agg(
         F.count(F.lit(1)).alias("batches"), F.sum("n").alias("lines"))
-    trips = typed_trips(raw)
-    content = trips.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("trips"), F.min("Date").alias("first_date"),
-        F.max("Date").alias("last_date"), F.countDistinct("route").alias("routes"))
-    stations = (trips.select("feed", F.explode(F.array("departure_station", "arrival_station"))
-                             .alias("station"))
-                .where(F.col("station").isNotNull()).distinct()
-                .groupBy("feed").agg(F.count(F.lit(1)).alias("stations")))
-    return (volume.join(content, "feed").join(stations, "feed", "left")
-            .select("feed", "batches", "lines", "trips", "first_date", "last_date", "routes",
-                    F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations")))
+    named = typed_trips(raw).select("feed", "Date", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in (
+            ("trip", F.lit("")), ("route", F.col("route")), ("station", F.col("departure_station")),
+            ("station", F.col("arrival_station")))])))
+    names = named.where(F.col("name").isNotNull()).groupBy("feed", "kind", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date"))
+    content = names.groupBy("feed").agg(
+        F.sum(F.when(F.col("kind") == "trip", F.col("n"))).alias("trips"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"), F.count(F.when(F.col("kind") == "route", 1)).alias("routes"),
+        F.count(F.when(F.col("kind") == "station", 1)).alias("stations"))
+    return volume.join(content, "feed").select(
+        "feed", "batches", "lines", "trips", "first_date", "last_date", "routes", "stations")
 
 
 def late_trip_rows(raw: DataFrame, periods: DataFrame) -> DataFrame:
