@@ -5,20 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from transitlake.session import run_folder
-
-
-def settled(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame once under the shared folder and return the written table.
-
-    The table outlives lost executors and cuts the lineage, so later steps
-    read it instead of computing it again.
-    """
-    path = run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from transitlake.session import settled as settled
 
 
 _held: dict[tuple, object] = {}
