@@ -150,9 +150,11 @@ def rebuild_processed(spark: SparkSession, raw_root: str, raw_archive_root: str,
 def write_raw_batches(spark: SparkSession, lines: DataFrame, raw_root: str) -> DataFrame:
     """Write trip lines as one CSV file per (feed, batch), named as the batch; return them read back."""
     columns = list(RAW_TEXT_SCHEMA.fieldNames())
-    write_batch_files(lines, raw_root, columns)
-    return read_listed(spark, raw_root, lines.select("feed", "batch").distinct(), multiline=True).select(
-        "feed", "batch", *columns)
+    if write_batch_files(lines, raw_root, columns):
+        written = read_by_header(spark, raw_root, [], multiline=True, layouts={tuple(columns): [raw_root]})
+    else:
+        written = read_listed(spark, raw_root, lines.select("feed", "batch").distinct(), multiline=True)
+    return written.select("feed", "batch", *columns)
 
 
 def ingest_raw_trips(spark: SparkSession, raw_root: str,
