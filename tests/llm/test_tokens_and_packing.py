@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from transitlake.llm.bpe import TokenAutomaton, WordCodec, decoded, encode_texts
+from transitlake.llm import chunks
+from transitlake.llm.bpe import TokenAutomaton, WordCodec, compiled, decoded, encode_texts
 from transitlake.llm.packing import HarmonicPacker, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -42,6 +43,40 @@ def test_automaton_follows_merge_order():
     assert [spelled[t] for t in automaton.encode("ababaa")] == ["ab", "aba", "a."]
 
 
+def test_search_tries_few_pieces_of_a_word(tokenizer):
+    """A word's path is found by following its own beginnings, not by trying every piece of it."""
+    with open(FILE, encoding="utf-8") as file:
+        automaton = compiled(file.read())
+    looked_up = []
+
+    class Counted(dict):
+        def get(self, key, default=None):
+            looked_up.append(key)
+            return super().get(key, default)
+
+    for name, value in list(vars(automaton).items()):
+        if isinstance(value, dict) and value and all(isinstance(k, str) for k in value):
+            setattr(automaton, name, Counted(value))
+    word = "thentionouerstrengthanding" * 4
+    tokens = automaton.encode(word + "q")
+    assert tokens == want_ids(tokenizer, word + "q")
+    assert len(looked_up) < 6 * len(word)
+
+
+def test_full_memo_keeps_its_newer_words(monkeypatch, tokenizer):
+    monkeypatch.setattr(chunks, "MEMO_CHUNKS", 8)
+    monkeypatch.setattr(chunks, "MEMO_WORDS", 8)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = WordCodec(file.read()).encoder
+    encoded = []
+    encode = encoder.encode_word
+    encoder.encode_word = lambda word: encoded.append(word) or encode(word)
+    for n in range(60):
+        text = f"the {'abcdefghij'[n % 10] * (n // 10 + 2)}"
+        assert np.frombuffer(encoder.ids(text.encode()), "<u4").tolist() == want_ids(tokenizer, text)
+    assert encoded.count("the") == 1
+
+
 def test_codec_matches_library_on_random_text(tokenizer):
     with open(FILE, encoding="utf-8") as file:
         codec = WordCodec(file.read())

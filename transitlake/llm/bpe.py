@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +50,17 @@ class TokenAutomaton:
         self._compile(size, parts, children, births, reach, {vocab[t] for t in vocab if t.endswith(end)})
         alive = {t: i for t, i in vocab.items() if i not in self.dead}
         self.last = {t[:-len(end)]: i for t, i in alive.items() if t.endswith(end)}
-        self.inner = {t: i for t, i in alive.items() if not t.endswith(end)}
-        self.longest = max(map(len, [*self.last, *self.inner]))
+        self.longest_last = max(map(len, self.last))
+        self._spell({t: i for t, i in alive.items() if not t.endswith(end)}, size)
+
+    def _spell(self, inner: dict[str, int], size: int) -> None:
+        """For every beginning of a token, the longest token within it, and for every token its length and the next shorter one."""
+        self.longest: dict[str, int] = {}
+        for begin in sorted({t[:n] for t in inner for n in range(1, len(t) + 1)}, key=len):
+            self.longest[begin] = inner.get(begin, self.longest.get(begin[:-1], -1))
+        self.length, self.shorter = array("i", [0]) * size, array("i", [-1]) * size
+        for text, token in inner.items():
+            self.length[token], self.shorter[token] = len(text), self.longest.get(text[:-1], -1)
 
     @staticmethod
     def _number(size: int, children: list[list[int]], made: set[int]) -> tuple[list[int], list[int]]:
@@ -94,30 +104,50 @@ class TokenAutomaton:
                 until = max(until, b)
             self.row.append(len(self.starts))
 
-    def follows(self, state: int, token: int) -> bool:
-        """Whether the state behind one token has an arc for another."""
-        at, low = self.place[token], self.row[state]
-        found = bisect_right(self.starts, at, low, self.row[state + 1]) - 1
-        return found < low or at >= self.ends[found]
-
     def encode(self, word: str) -> list[int]:
-        """Tokens on the only path that spells a non-empty word of known symbols."""
-        size = len(word)
-        states, begins = [0] * (size + 1), [0] * (size + 1)
-        for until in range(1, size + 1):
-            arcs = self.last if until == size else self.inner
-            for begin in range(max(0, until - self.longest), until):
-                token = arcs.get(word[begin:until])
-                if token is not None and (not begin or self.follows(states[begin], token)):
-                    states[until], begins[until] = token, begin
+        """Tokens on the only path that spells a non-empty word of known symbols.
+
+        The search takes the longest arc first and turns back where none is
+        left. A place in the word is reached in one state only, whatever the way,
+        so no place is tried twice.
+        """
+        last, longest, place, row, starts, ends = self.last.get, self.longest.get, self.place, self.row, self.starts, self.ends
+        size, begin, tried = len(word), 0, bytearray(len(word))
+        tokens: list[int] = []
+        # The ranges of tokens that cannot follow in the present state; the first state has none.
+        low = high = 0
+        while True:
+            token = last(word[begin:]) if size - begin <= self.longest_last else None
+            if token is not None:
+                at = place[token]
+                found = bisect_right(starts, at, low, high) - 1
+                if found < low or at >= ends[found]:
+                    tokens.append(token)
+                    return tokens
+            token = -1
+            for until in range(begin + 1, size):
+                known = longest(word[begin:until])
+                if known is None:
                     break
-            else:
-                raise ValueError(f"no path spells {word[:80]!r}")
-        tokens = []
-        while size:
-            tokens.append(states[size])
-            size = begins[size]
-        return tokens[::-1]
+                token = known
+            while True:
+                if token >= 0:
+                    until = begin + self.length[token]
+                    at = place[token]
+                    found = bisect_right(starts, at, low, high) - 1
+                    if not tried[until] and (found < low or at >= ends[found]):
+                        break
+                elif tokens:
+                    token = tokens.pop()
+                    begin -= self.length[token]
+                    low, high = (row[tokens[-1]], row[tokens[-1] + 1]) if tokens else (0, 0)
+                else:
+                    raise ValueError(f"no path spells {word[:80]!r}")
+                token = self.shorter[token]
+            tried[until] = 1
+            tokens.append(token)
+            begin = until
+            low, high = row[token], row[token + 1]
 
 
 def compiled(spec: str) -> TokenAutomaton:
@@ -133,8 +163,19 @@ def arc_labels(spec: str) -> dict[int, str]:
         t["id"]: t["content"] for t in parsed["added_tokens"]}
 
 
-def spelled(ids: bytes, labels: dict[int, str]) -> str:
-    return " ".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+def label_table(spec: str) -> pa.Array:
+    """What every id spells, at its place."""
+    labels = arc_labels(spec)
+    return pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.string())
+
+
+def spelled(ids: pa.Array, labels: pa.Array) -> pa.Array:
+    """The texts of binary ids: their labels, joined by blanks; null for null ids."""
+    sizes = pc.fill_null(pc.binary_length(ids), 0).to_numpy(zero_copy_only=False) // 4
+    tokens = np.frombuffer(b"".join(filter(None, ids.to_pylist())), "<u4")
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    texts = pc.binary_join(pa.ListArray.from_arrays(ends, labels.take(pa.array(tokens))), " ")
+    return pc.if_else(ids.is_valid(), texts, None)
 
 
 class WordCodec:
@@ -142,10 +183,10 @@ class WordCodec:
 
     def __init__(self, spec: str):
         self.encoder = TextEncoder(spec, compiled(spec).encode)
-        self.labels = arc_labels(spec)
+        self.labels = label_table(spec)
 
     def decode(self, ids: bytes) -> str:
-        return spelled(ids, self.labels)
+        return spelled(pa.array([ids], pa.binary()), self.labels)[0].as_py()
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -174,12 +215,9 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 def decoded(ids: Column, tokenizer_file: str, documents: DataFrame) -> Column:
     """The text that ids spell: their labels, joined by blanks; null for null ids."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        labels = documents.sparkSession.sparkContext.broadcast(arc_labels(file.read()))
-
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else spelled(v, labels.value) for v in values.to_pylist()], pa.string())
+        labels = documents.sparkSession.sparkContext.broadcast(label_table(file.read()))
 
-    sliced = by_slices(decode)
+    sliced = by_slices(lambda values: spelled(values, labels.value))
 
     def run(values: pa.Array) -> pa.Array:
         return sliced(values)

@@ -3,6 +3,7 @@
 The tokenizer drops white space and never looks across it, so a text's ids are
 those of its space-separated chunks in order, and a chunk's are those of its
 words. Most chunks and words repeat; two bounded memos spare them the work.
+A full memo keeps its newer half, so that what is frequent stays known.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable
 
 import regex
 
-#: Chunks and words a worker remembers (about 500 bytes each); a full memo starts afresh.
+#: Chunks and words a worker remembers (about 500 bytes each).
 MEMO_CHUNKS, MEMO_WORDS = 250_000, 150_000
 #: Longer chunks and words are tokenized each time they occur.
 MEMO_LENGTH = 64
@@ -59,15 +60,19 @@ class TextEncoder:
         self.symbols = dict(enumerate(byte_symbols()))
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.older_chunks: dict[bytes, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def _word(self, word: str, spelled: str | None = None) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            if spelled is None:
-                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
-            ids = _pack(self.encode_word(spelled))
-            if len(self.words) >= MEMO_WORDS:
-                self.words.clear()
+            ids = self.older_words.get(word)
+            if ids is None:
+                if spelled is None:
+                    spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
+                ids = _pack(self.encode_word(spelled))
+            if len(self.words) >= MEMO_WORDS // 2:
+                self.words, self.older_words = {}, self.words
             if len(word) <= MEMO_LENGTH:
                 self.words[word] = ids
         return ids
@@ -83,14 +88,16 @@ class TextEncoder:
 
     def chunk(self, chunk: bytes) -> bytes:
         """Ids of a text without white space, special tokens included."""
-        text = chunk.decode()
-        if self.specials.search(text):
-            ids = b"".join(_pack([self.added[p]]) if p in self.added else self._part(p)
-                           for p in self.specials.split(text))
-        else:
-            ids = self._part(text)
-        if len(self.chunks) >= MEMO_CHUNKS:
-            self.chunks.clear()
+        ids = self.older_chunks.get(chunk)
+        if ids is None:
+            text = chunk.decode()
+            if self.specials.search(text):
+                ids = b"".join(_pack([self.added[p]]) if p in self.added else self._part(p)
+                               for p in self.specials.split(text))
+            else:
+                ids = self._part(text)
+        if len(self.chunks) >= MEMO_CHUNKS // 2:
+            self.chunks, self.older_chunks = {}, self.chunks
         if len(chunk) <= MEMO_LENGTH:
             self.chunks[chunk] = ids
         return ids
