@@ -1,7 +1,7 @@
 """An area of hand-written files, as operators deliver them: no batch is lost or misread."""
 
 from transitlake.functions.casting import RAW_COLUMNS
-from transitlake.operators import lifecycle
+from transitlake.operators import lifecycle, trips
 from transitlake.session import run_folder
 from transitlake.sources import areas
 from transitlake.streaming import trip_streams
@@ -138,3 +138,15 @@ def test_reprocessing_a_batch_leaves_its_neighbours(spark, tmp_path):
     assert [r["Passengers"] for r in lifecycle.reprocess_batches(spark, raw, done, chosen).collect()] == [78]
     assert len(before) == 2 and neighbours() == before
     assert _enriched(spark, done) == [("data-0.csv", 77), ("data-1.csv", 78), ("data-2.csv", 77)]
+
+
+def test_batches_are_written_without_checksum_files(spark, tmp_path):
+    frame = spark.createDataFrame([("f", f"{n}.csv", *LINE.split(",")) for n in range(3)],
+                                  "feed string, batch string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    areas.write_batches(frame, str(tmp_path / "folders"))
+    areas.write_batches(frame, str(tmp_path / "folders"))
+    areas.write_batch_files(frame, str(tmp_path / "files"))
+    trips.quarantine_lines(frame, str(tmp_path / "checked"))
+    assert {p.name for p in (tmp_path / "files" / "f").iterdir()} == {"0.csv", "1.csv", "2.csv"}
+    assert len([*tmp_path.rglob("part-*")]) == 6
+    assert [*tmp_path.rglob("*.crc")] == []
