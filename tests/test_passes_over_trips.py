@@ -50,3 +50,10 @@ def test_delay_prediction_scores_the_written_trips(spark, lines):
     predicted = learning.delay_prediction(lines, alerts)
     assert predicted.count() == 3
     assert any("delay-trips" in f for f in predicted.inputFiles())
+
+
+def test_demand_forecast_starts_from_written_daily_totals(spark, lines):
+    periods = spark.createDataFrame([], "feed string, batch string, start_date date, end_date date")
+    forecast = learning.passenger_demand_forecast(lines, periods)
+    assert "TransportType" not in plan(forecast)
+    assert {(r["route"], r["forecast_passengers"]) for r in forecast.collect()} == {("r1", 10.0), ("r2", 20.0), ("r3", 0.0)}
