@@ -3,7 +3,7 @@
 import pytest
 
 from transitlake.functions.casting import RAW_COLUMNS
-from transitlake.operators import journeys, learning, reports, trips
+from transitlake.operators import graph, journeys, learning, reports, trips
 
 # Lines made up for these tests.
 LINES = [("f", "b1", "2024-01-05", "Bus", "R1", "08:00", "08:30", "10", "A", "B", "5"),
@@ -57,3 +57,12 @@ def test_demand_forecast_starts_from_written_daily_totals(spark, lines):
     forecast = learning.passenger_demand_forecast(lines, periods)
     assert "TransportType" not in plan(forecast)
     assert {(r["route"], r["forecast_passengers"]) for r in forecast.collect()} == {("r1", 10.0), ("r2", 20.0), ("r3", 0.0)}
+
+
+def test_station_components_read_trips_once(lines, monkeypatch):
+    kept, checkpoint = [], type(lines).checkpoint
+    monkeypatch.setattr(type(lines), "checkpoint", lambda df, *args: kept.append(plan(df)) or checkpoint(df, *args))
+    parts = graph.station_components(lines)
+    reads = [line for text in kept for line in text.splitlines() if "Scan ExistingRDD" in line and "TransportType" in line]
+    assert len(reads) == 1
+    assert sorted(map(tuple, parts.collect())) == [("f", s, "a", 3) for s in "abc"]
