@@ -6,6 +6,7 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitlake.functions.casting import RAW_COLUMNS
 from transitlake.operators import enrich, reports, trips, zones
@@ -114,6 +115,13 @@ def test_corrected_batch_leaves_no_quarantined_line(spark, raw):
     assert lines.count() == 7
 
 
+def test_many_batches_are_checked_into_few_folders(spark, raw, tmp_path):
+    many = raw.crossJoin(spark.range(40)).withColumn("batch", F.concat("batch", F.col("id").cast("string"))).drop("id")
+    _, counts = trips.quarantine_lines(many, str(tmp_path / "checked"))
+    assert counts.count() == 80
+    assert len({p.parent for p in tmp_path.rglob("part-*")}) <= 16
+
+
 def test_reports_read_the_distinct_trips_table(spark, raw):
     repeated = raw.unionAll(raw)
     kept = trips.write_distinct_trips(repeated, run_folder(spark, "test-trips"))
