@@ -6,6 +6,7 @@ from transitlake.functions.casting import RAW_COLUMNS
 from transitlake.operators.lifecycle import write_raw_batches
 from transitlake.session import run_folder
 from transitlake.sources.areas import write_batch_files, write_batches
+from transitlake.sources.local_files import write_files
 
 
 def _lines(spark, batch: str, route: str):
@@ -36,3 +37,13 @@ def test_raw_batches_read_back_as_written(spark):
     for batch in ("b1", "b2"):
         lines = _lines(spark, batch, "R1")
         assert write_raw_batches(spark, lines, root).collect() == lines.collect()
+
+
+def test_tasks_write_one_file_for_each_batch_in_order(spark, tmp_path):
+    rows = [("f", f"b{n // 3}", str(n)) for n in range(9)]
+    lines = spark.createDataFrame(rows, "feed string, batch string, value string").coalesce(1)
+    found = {}
+    for row in write_files(lines, str(tmp_path / "new"), "head"):
+        with open(row["path"]) as file:
+            found[row["batch"]] = file.read()
+    assert found == {f"b{n}": f"head\n{3 * n}\n{3 * n + 1}\n{3 * n + 2}\n" for n in range(3)}
