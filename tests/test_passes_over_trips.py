@@ -66,3 +66,14 @@ def test_station_components_read_trips_once(lines, monkeypatch):
     reads = [line for text in kept for line in text.splitlines() if "Scan ExistingRDD" in line and "TransportType" in line]
     assert len(reads) == 1
     assert sorted(map(tuple, parts.collect())) == [("f", s, "a", 3) for s in "abc"]
+
+
+def matches_in_filters(df) -> int:
+    """Pattern matches that the filters of a plan make for each line."""
+    return sum(line.count("RLIKE") for line in plan(df).splitlines() if "Filter " in line)
+
+
+def test_filters_parse_a_date_once(lines):
+    stated = journeys.month_restatement(lines)
+    assert matches_in_filters(stated) == 1
+    assert sorted(map(tuple, stated.collect())) == [("f", "2024-01", "b1", 2, 2, 2.5, None), ("f", "2024-01", "b2", 1, 3, 2.0, -0.5)]

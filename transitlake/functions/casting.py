@@ -25,45 +25,20 @@ def whole_number(c: Column) -> Column:
     return F.regexp_extract(F.trim(c), NUMBER_TEXT, 1).try_cast("int")
 
 
-def date_fields(c: Column) -> Column:
-    """``[year, month, day]`` of text shaped ``YYYY-M-D`` (one- or two-digit
-    month and day), else null. Whether the day exists is not checked here."""
-    t = F.trim(c)
-    return F.when(t.rlike(DATE_TEXT), F.split(t, "-").try_cast("array<int>"))
-
-
-def days_in_month(year: Column, month: Column) -> Column:
-    """Length of a month of the proleptic Gregorian calendar."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-            .when(month.isin(4, 6, 9, 11), F.lit(30))
-            .otherwise(F.lit(31)))
-
-
-def date_from_fields(fields: Column) -> Column:
-    """The date named by :func:`date_fields`, null unless the day exists."""
-    y, mo, d = fields[0], fields[1], fields[2]
-    valid = mo.between(1, 12) & (d >= 1) & (d <= days_in_month(y, mo))
-    return F.when(valid, F.make_date(y, mo, d))
-
-
 def calendar_date(c: Column) -> Column:
     """Text ``YYYY-M-D`` (one- or two-digit month and day) naming a real day.
 
-    Anything else (``07/03/2023``, ``2023-02-30``, ``n/a``) gives null.
+    Anything else (``07/03/2023``, ``2023-02-30``, ``n/a``) gives null. The text is
+    matched and parsed once, as the optimizer copies this into filters on the date.
     """
-    return date_from_fields(date_fields(c))
+    t = F.trim(c)
+    return F.when(t.rlike(DATE_TEXT), t.try_cast("date"))
 
 
 def cast_trips(raw: DataFrame) -> DataFrame:
-    """Type Date, Passengers and Delay; every other column passes through.
-
-    The date fields are split in a projection of their own, so the one
-    pattern match per line is not repeated by each check that reads them.
-    """
-    staged = raw.withColumns({
-        "_date_fields": date_fields(F.col("Date")),
+    """Type Date, Passengers and Delay; every other column passes through."""
+    return raw.withColumns({
+        "Date": calendar_date(F.col("Date")),
         "Passengers": whole_number(F.col("Passengers")),
         "Delay": whole_number(F.col("Delay")),
     })
-    return staged.withColumn("Date", date_from_fields(F.col("_date_fields"))).drop("_date_fields")
