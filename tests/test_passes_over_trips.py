@@ -77,3 +77,9 @@ def test_filters_parse_a_date_once(lines):
     stated = journeys.month_restatement(lines)
     assert matches_in_filters(stated) == 1
     assert sorted(map(tuple, stated.collect())) == [("f", "2024-01", "b1", 2, 2, 2.5, None), ("f", "2024-01", "b2", 1, 3, 2.0, -0.5)]
+
+
+def test_filters_parse_a_departure_once(lines):
+    loads = reports.hourly_load_profile(lines)
+    assert matches_in_filters(loads) == 1
+    assert sorted(map(tuple, loads.collect())) == [("f", "bus", 8, 2, 15.0, 0.0), ("f", "tram", 9, 1, None, None)]

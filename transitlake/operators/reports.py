@@ -154,8 +154,7 @@ def rolling_route_delay_7d(raw: DataFrame) -> DataFrame:
 
 def hourly_load_profile(raw: DataFrame) -> DataFrame:
     """Per (feed, mode, departure hour): trips, mean passengers and peak share."""
-    trips = clock.with_clock(typed_trips(raw), "DepartureTime", "_d").withColumn(
-        "hour", clock.departure_hour(F.col("_dh"), F.col("_dm")))
+    trips = typed_trips(raw).withColumn("hour", clock.departure_hour(F.col("DepartureTime")))
     agg = trips.where(F.col("hour").isNotNull()).groupBy("feed", "mode", "hour").agg(
         _count().alias("trips"), F.avg("Passengers").alias("avg_passengers"),
         F.count(F.when(F.col("Passengers") >= PEAK_PASSENGERS, 1)).alias("_peak"),
@@ -190,10 +189,9 @@ def route_headways(raw: DataFrame) -> DataFrame:
     Departures are counted per minute first, so a window holds at most the
     minutes of one day; those in the same minute are 0 apart.
     """
-    trips = clock.with_clock(typed_trips(raw), "DepartureTime", "_d").where(
-        F.col("route").isNotNull() & F.col("Date").isNotNull()
-        & clock.departure_hour(F.col("_dh"), F.col("_dm")).isNotNull())
-    minutes = trips.groupBy("feed", "route", "Date", (60 * F.col("_dh") + F.col("_dm")).cast("int").alias("minute")).agg(
+    trips = typed_trips(raw).withColumn("minute", clock.departure_minute(F.col("DepartureTime"))).where(
+        F.col("route").isNotNull() & F.col("Date").isNotNull() & F.col("minute").isNotNull())
+    minutes = trips.groupBy("feed", "route", "Date", "minute").agg(
         _count().alias("n"))
     day = Window.partitionBy("feed", "route", "Date").orderBy("minute")
     gaps = minutes.withColumn("gap", F.col("minute") - F.lag("minute").over(day))
