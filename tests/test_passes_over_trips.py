@@ -83,3 +83,7 @@ def test_filters_parse_a_departure_once(lines):
     loads = reports.hourly_load_profile(lines)
     assert matches_in_filters(loads) == 1
     assert sorted(map(tuple, loads.collect())) == [("f", "bus", 8, 2, 15.0, 0.0), ("f", "tram", 9, 1, None, None)]
+
+
+def test_headways_deal_out_distinct_trips_once(lines):
+    assert plan(reports.route_headways(lines)).count("Exchange hashpartitioning") == 3

@@ -187,11 +187,13 @@ def route_headways(raw: DataFrame) -> DataFrame:
 
     ``expected_wait`` is the mean wait of passengers who turn up at random.
     Departures are counted per minute first, so a window holds at most the
-    minutes of one day; those in the same minute are 0 apart.
+    minutes of one day; those in the same minute are 0 apart. Trips are dealt out
+    once by route and day, and both steps stay there.
     """
     trips = typed_trips(raw).withColumn("minute", clock.departure_minute(F.col("DepartureTime"))).where(
         F.col("route").isNotNull() & F.col("Date").isNotNull() & F.col("minute").isNotNull())
-    minutes = trips.groupBy("feed", "route", "Date", "minute").agg(
+    minutes = trips.select("feed", "route", "Date", "minute").repartition("feed", "route", "Date").groupBy(
+        "feed", "route", "Date", "minute").agg(
         _count().alias("n"))
     day = Window.partitionBy("feed", "route", "Date").orderBy("minute")
     gaps = minutes.withColumn("gap", F.col("minute") - F.lag("minute").over(day))
